@@ -20,9 +20,6 @@ def whitespace_tokens(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(TOKEN), 0)
 
 
-def has_visible_text(col: Column) -> Column:
-    """True when the text has a character that is not Unicode whitespace."""
-    return col.rlike(r"(?U)\S")
 
 # Unicode white space, spelled out so the same class works in Java and RE2.
 UNICODE_SPACE = (r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -30,6 +27,11 @@ UNICODE_SPACE = (r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
 VISIBLE_CHAR = f"[^{UNICODE_SPACE}]"
 
 
+def has_visible_text(col: Column) -> Column:
+    """True when the text has a character that is not Unicode white space."""
+    return col.rlike(VISIBLE_CHAR)
+
+
 def not_blank(col: Column) -> Column:
     """Non-null text with at least one character that is not white space."""
     return col.isNotNull() & col.rlike(VISIBLE_CHAR)
