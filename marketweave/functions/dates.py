@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 ISO_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -43,4 +44,4 @@ def job_minute(job_id: Column) -> Column:
 
 def epoch_micros(col: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp (UTC wall clock)."""
-    return F.unix_micros(col.cast("timestamp"))
+    return F.unix_micros(col.cast(T.TimestampType()))

@@ -76,3 +76,15 @@ def run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df, label: str):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Cuts lineage so later stages (iterative fits, counts, repeated scans) do
+    not recompute the upstream plan; unlike a reliable RDD checkpoint of an
+    uncached plan, the input is computed only once.
+    """
+    path = f"{run_dir(spark, label)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
