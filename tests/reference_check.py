@@ -15,7 +15,8 @@ def duck_rows(sql: str, base: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(base, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        src = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{src}')")
     return con.execute(sql).fetchdf()
 
 
