@@ -18,7 +18,7 @@ from marketweave.functions.text import not_blank, word_count
 from marketweave.operators import html as H
 from marketweave.operators.keyed import first_per_key, insert_missing, new_rows
 from marketweave.runtime import run_time
-from marketweave.session import run_dir
+from marketweave.session import run_dir, task_count
 from marketweave.sources.files import export_csv
 from marketweave.sources.tables import read_table
 
@@ -46,8 +46,14 @@ def first_entries(entries: DataFrame) -> DataFrame:
 
 
 def parsed_posts(entries: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Posts with their HTML parsed once: post columns plus the element arrays."""
-    first = first_entries(entries).select(
+    """Posts with their HTML parsed once: post columns plus the element arrays.
+
+    Entries are hash-partitioned by id with an explicit count; the dedupe
+    window reuses that partitioning, and the Python parse runs in as many
+    tasks.
+    """
+    spread = entries.repartition(task_count(entries.sparkSession), "id")
+    first = first_entries(spread).select(
         "id", "link", "title", "summary",
         F.get(F.col("content"), 0)["value"].alias("content_source"),
         "job_id", rfc822_local_timestamp(F.col("published")).alias("published"))
@@ -162,8 +168,11 @@ def feed_etl(spark: SparkSession, base: str, warehouse: str | None = None,
     p = parsed.withColumnRenamed("id", "post_id")
     all_links = H.link_rows(p, keep_missing_href=True)
     tables.update(element_tables(parsed, run_ts))
+    n = task_count(spark)
     for name, df in tables.items():
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Each job's rows go to one task, so each job gets one file per table.
+        (df.repartition(n, "job_id").write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
            .partitionBy("job_id").parquet(f"{warehouse}/jobs/{name}"))
         df.write.mode("overwrite").parquet(f"{warehouse}/raw/{name}")
         raw = spark.read.parquet(f"{warehouse}/raw/{name}")

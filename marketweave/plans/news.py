@@ -20,7 +20,7 @@ from marketweave.operators.joins import bounded_broadcast
 from marketweave.operators.keyed import first_per_key, insert_missing
 from marketweave.runtime import run_time
 from marketweave.schemas import CLEAN_NEWS
-from marketweave.session import run_dir
+from marketweave.session import run_dir, task_count
 from marketweave.sources.files import export_csv, read_csv, run_stamped_path
 from marketweave.sources.tables import read_table
 
@@ -132,6 +132,7 @@ def search_news_from(clean: DataFrame, companies: DataFrame, as_of: dt.date,
 def best_pages(pages: DataFrame) -> DataFrame:
     """Per url, the latest successful fetch with a body."""
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    ok = ok.repartition(task_count(pages.sparkSession), "url")
     return first_per_key(ok, ["url"], [F.col("fetched_at").desc()]).select("url", "html")
 
 

@@ -88,3 +88,14 @@ def materialize(spark: SparkSession, df, label: str):
     path = f"{run_dir(spark, label)}/data"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy stages: the session's shuffle partition count.
+
+    Adaptive execution merges partitions by bytes, which leaves small but
+    CPU-heavy inputs (HTML, text chunking, per-job file writes) in one task.
+    An explicit count keeps them spread over the cluster; the cluster sizes
+    ``spark.sql.shuffle.partitions`` for its data.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
