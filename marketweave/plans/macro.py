@@ -133,6 +133,24 @@ def regime_counts_from(analysis: DataFrame) -> DataFrame:
     return analysis.groupBy("series_id", "rate_regime").agg(F.count(F.lit(1)).alias("n_days"))
 
 
+def regime_spells_from(analysis: DataFrame) -> DataFrame:
+    """Consecutive days in one regime per series: start, end and length.
+
+    Gaps and islands: the difference between a day's position in its series
+    and its position among the series' days of the same regime is constant
+    within a run.
+    """
+    by_day = ts.series_window(["series_id"])
+    by_regime = ts.Window.partitionBy("series_id", "rate_regime").orderBy("date")
+    runs = analysis.select(
+        "series_id", "date", "rate_regime",
+        (F.row_number().over(by_day) - F.row_number().over(by_regime)).alias("_run"))
+    return (runs.groupBy("series_id", "rate_regime", "_run")
+                .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                     F.count(F.lit(1)).alias("n_days"))
+                .drop("_run"))
+
+
 def tail_rows(df: DataFrame, n: int, keys=("series_id",), order: str = "date") -> DataFrame:
     """The n rows with the latest dates of each series (a per-key top-n)."""
     return (df.withColumn("_tail", ts.tail_flag(n, list(keys), order))
@@ -336,6 +354,11 @@ def rate_regime_counts(spark: SparkSession, base: str) -> DataFrame:
     return regime_counts_from(rate_analysis(spark, base))
 
 
+def rate_regime_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive days in one rate regime, per rate series."""
+    return regime_spells_from(rate_analysis(spark, base))
+
+
 def rate_tail(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     return tail_rows(rate_analysis(spark, base), n)
 

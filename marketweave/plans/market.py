@@ -279,6 +279,37 @@ def ticker_partition_export(spark: SparkSession, base: str, root: str | None = N
                                              F.max("date").alias("last_date"))
 
 
+def ticker_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker: landed, rejected, cleaned, stored and new rows and the date spans.
+
+    A data-quality report of the daily load: every per-ticker count is a
+    partial aggregation, and the four summaries are joined on ticker.
+    """
+    raw = read_table(spark, base, "price_bars")
+    stored = read_table(spark, base, "stored_bars")
+    clean = clean_bars(raw)
+    landed = raw.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("landed_rows"))
+    rejected = bar_rejects(raw).where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("rejected_rows"))
+    cleaned = clean.groupBy("ticker").agg(F.count(F.lit(1)).alias("clean_rows"),
+                                          F.min("date").alias("first_landed"),
+                                          F.max("date").alias("last_landed"))
+    kept = stored.groupBy("ticker").agg(F.count(F.lit(1)).alias("stored_rows"),
+                                        F.min("date").alias("first_stored"),
+                                        F.max("date").alias("last_stored"))
+    fresh = new_rows(clean, stored, ["ticker", "date"]).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("new_rows"))
+    out = (landed.join(rejected, "ticker", "full").join(cleaned, "ticker", "full")
+                 .join(kept, "ticker", "full").join(fresh, "ticker", "full"))
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "ticker",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in
+          ("landed_rows", "rejected_rows", "clean_rows", "stored_rows", "new_rows")],
+        "first_landed", "last_landed", "first_stored", "last_stored")
+
+
 def dashboard_latest_prices(spark: SparkSession, base: str) -> DataFrame:
     return latest_prices(read_table(spark, base, "stored_bars"))
 
