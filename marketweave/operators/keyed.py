@@ -43,6 +43,28 @@ def new_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
     return batch.join(ex, null_safe_condition(batch, ex, keys), "left_anti")
 
 
+# Batches with at most this many rows have their keys broadcast to find the
+# stored keys they hit, so the stored table is scanned but never shuffled.
+SMALL_BATCH_ROWS = 2_000_000
+
+
+def new_rows_small_batch(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
+                         null_safe: bool = False) -> DataFrame:
+    """``new_rows`` for a batch of checked small size.
+
+    The batch's keys are broadcast and semi-joined with the stored keys,
+    giving the (at most batch-sized) set of keys already stored; the batch
+    is anti-joined with that set.  The large stored side is only scanned.
+    """
+    batch_keys = F.broadcast(batch.select(*keys).distinct())
+    ex = existing.select(*keys)
+    if null_safe:
+        hits = ex.join(batch_keys, null_safe_condition(ex, batch_keys, keys), "left_semi")
+        return batch.join(hits, null_safe_condition(batch, hits, keys), "left_anti")
+    hits = ex.join(batch_keys, list(keys), "left_semi")
+    return batch.join(hits, list(keys), "left_anti")
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that repeat (``duplicate``) or have a null part (``null_key``)."""
     any_null = None
@@ -70,7 +92,11 @@ def insert_missing(spark: SparkSession, batch: DataFrame, target: str, keys: Seq
     """
     if path_exists(spark, target):
         existing = spark.read.parquet(target)
-        batch = new_rows(batch, existing, keys, null_safe)
+        small = batch.limit(SMALL_BATCH_ROWS + 1).count() <= SMALL_BATCH_ROWS
+        if small:
+            batch = new_rows_small_batch(batch, existing, keys, null_safe)
+        else:
+            batch = new_rows(batch, existing, keys, null_safe)
     batch.write.mode("append").parquet(target)
 
 
