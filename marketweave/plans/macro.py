@@ -9,7 +9,7 @@ bounded by its calendar span, which keeps each window partition small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketweave.functions.dates import strict_date
@@ -275,7 +275,28 @@ def signal_rationale_from(zscores: DataFrame, panel: DataFrame, code: DataFrame)
 
 # --------------------------------------------- trading-calendar features
 
-def macro_features_from(typed: DataFrame, calendar: DataFrame) -> DataFrame:
+def align_to_calendar(calendar: DataFrame, obs: DataFrame, value: str, keys=("code",),
+                      asof: bool = False) -> DataFrame:
+    """Observations looked up on calendar rows, then filled forward.
+
+    By default only an observation dated exactly on a calendar row counts
+    (one dated off the calendar is lost); with ``asof=True`` each calendar
+    row takes the latest observation on or before it: observations and
+    calendar rows are unioned, filled forward, and calendar rows kept.
+    """
+    k = list(keys)
+    if not asof:
+        j = calendar.join(obs, k + ["date"], "left")
+        return j.withColumn(value, ts.forward_fill(value, k))
+    both = (calendar.withColumn("_cal", F.lit(1))
+                    .unionByName(obs.withColumn("_cal", F.lit(0)), allowMissingColumns=True))
+    # Observation rows sort before a calendar row of the same date.
+    w = Window.partitionBy(*k).orderBy("date", "_cal").rowsBetween(Window.unboundedPreceding, 0)
+    filled = both.withColumn(value, F.last(F.col(value), ignorenulls=True).over(w))
+    return filled.where(F.col("_cal") == 1).drop("_cal")
+
+
+def macro_features_from(typed: DataFrame, calendar: DataFrame, asof: bool = False) -> DataFrame:
     """Fourteen macro features per rate code and trading date, filled both ways.
 
     Observations are looked up on the trading calendar by exact date (an
@@ -284,7 +305,9 @@ def macro_features_from(typed: DataFrame, calendar: DataFrame) -> DataFrame:
     volatility, GDP level, growth, 20-row momentum, GDP-to-rate ratio, whole
     series z-scores and regime flags are computed, and every feature is
     filled forward then backward.  GDP comes from the nominal series with the
-    rate series' code; codes without one get null GDP features.
+    rate series' code; codes without one get null GDP features.  With
+    ``asof=True`` each trading date takes the latest observation on or before
+    it instead of an exact-date match.
     """
     rate = (typed.where(F.col("series_id").startswith(RATE_PREFIX))
                  .select(series_code(F.col("series_id")).alias("code"), "date",
@@ -297,12 +320,10 @@ def macro_features_from(typed: DataFrame, calendar: DataFrame) -> DataFrame:
     span = rate.groupBy("code").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     grid = (span.select("code", F.explode(F.sequence("lo", "hi")).alias("date"))
                 .join(calendar, "date", "left_semi"))
-    base = (grid.join(rate, ["code", "date"], "left")
-                .join(gdp, ["code", "date"], "left"))
     k = ["code"]
-    f = base.select("code", "date",
-                    ts.forward_fill("rate_obs", k).alias("interest_rate"),
-                    ts.forward_fill("gdp_obs", k).alias("gdp_level"))
+    base = align_to_calendar(align_to_calendar(grid, rate, "rate_obs", k, asof), gdp, "gdp_obs", k, asof)
+    f = base.select("code", "date", F.col("rate_obs").alias("interest_rate"),
+                    F.col("gdp_obs").alias("gdp_level"))
     f = f.select(
         "code", "date", "interest_rate",
         ts.lag_diff("interest_rate", 1, k).alias("rate_change_1d"),

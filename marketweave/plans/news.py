@@ -100,7 +100,7 @@ def search_news_from(clean: DataFrame, companies: DataFrame, as_of: dt.date,
                      days: int = 7, n: int = 6) -> DataFrame:
     """Per ticker, the n newest recent articles about the company and its market.
 
-    The company table is a fixed reference table (a few thousand rows), so it
+    The company table is a fixed lookup table (a few thousand rows), so it
     is broadcast behind a row-count check.  Each article is matched against
     its own ticker's terms with a whole-word pattern.
     """
