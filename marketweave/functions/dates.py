@@ -43,5 +43,10 @@ def job_minute(job_id: Column) -> Column:
 
 
 def epoch_micros(col: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp (UTC wall clock)."""
-    return F.unix_micros(col.cast(T.TimestampType()))
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Computed as a difference of zone-less timestamps, so the session time
+    zone does not enter.
+    """
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_diff("MICROSECOND", epoch, col.cast("timestamp_ntz"))

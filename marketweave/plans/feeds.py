@@ -17,7 +17,7 @@ from marketweave.functions.dates import rfc822_local_timestamp
 from marketweave.functions.text import not_blank, word_count
 from marketweave.operators import html as H
 from marketweave.operators.keyed import first_per_key, insert_missing, new_rows
-from marketweave.runtime import run_time
+from marketweave.runtime import run_stamp, run_time
 from marketweave.session import run_dir, task_count
 from marketweave.sources.files import export_csv
 from marketweave.sources.tables import read_table
@@ -34,7 +34,7 @@ STAGE_KEYS = {
 
 
 def _stamp(run_ts):
-    return F.lit(run_time(run_ts)).cast("timestamp_ntz")
+    return run_stamp(run_ts)
 
 
 def first_entries(entries: DataFrame) -> DataFrame:

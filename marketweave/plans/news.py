@@ -18,7 +18,7 @@ from marketweave.functions.dates import date_prefix, iso_local_timestamp
 from marketweave.functions.text import has_visible_text
 from marketweave.operators.joins import bounded_broadcast
 from marketweave.operators.keyed import first_per_key, insert_missing
-from marketweave.runtime import run_time
+from marketweave.runtime import run_stamp, run_time
 from marketweave.schemas import CLEAN_NEWS
 from marketweave.session import run_dir, task_count
 from marketweave.sources.files import export_csv, read_csv, run_stamped_path
@@ -80,7 +80,7 @@ def append_news(spark: SparkSession, raw: DataFrame, target: str,
     """
     clean = clean_articles(raw, keep_fetched=True)
     batch = (first_fetched(clean).select(*NEWS_COLUMNS)
-             .withColumn("created_at", F.lit(run_time(run_ts)).cast("timestamp_ntz")))
+             .withColumn("created_at", run_stamp(run_ts)))
     insert_missing(spark, batch, target, NEWS_KEY, null_safe=True)
     export_csv(clean.select(*NEWS_COLUMNS), export or f"{target}_export")
     return spark.read.parquet(target)
@@ -169,7 +169,7 @@ def sentiment_report_from(articles: DataFrame, run_ts: dt.datetime | None = None
     return articles.select(
         "date", "ticker", "content",
         scorer(F.col("content")).alias("sentiment"),
-        F.lit(run_time(run_ts)).cast("timestamp_ntz").alias("analysis_timestamp"),
+        run_stamp(run_ts).alias("analysis_timestamp"),
     )
 
 
@@ -212,7 +212,7 @@ def news_sentiment_report(spark: SparkSession, base: str, run_ts: dt.datetime |
     report.write.mode("append").parquet(target)
     export_csv(report, run_stamped_path(f"{target}_export", run_time(run_ts)))
     return spark.read.parquet(target).where(
-        F.col("analysis_timestamp") == F.lit(run_time(run_ts)).cast("timestamp_ntz"))
+        F.col("analysis_timestamp") == run_stamp(run_ts))
 
 
 def sentiment_label_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketweave.runtime import run_time
+from marketweave.runtime import ntz_literal, run_time
 
 # Stored tables, their columns and keys (keys are enforced by the loaders).
 TABLE_DDL = {
@@ -52,7 +52,7 @@ def ensure_tables(spark: SparkSession, database: str, location: str) -> list[str
     for name, (cols, _keys) in TABLE_DDL.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
                   f"LOCATION '{location}/{name}'")
-    return sorted(t.name for t in spark.catalog.listTables(database))
+    return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
 
 
 def new_job_id(run_ts: dt.datetime | None = None) -> str:
@@ -67,7 +67,7 @@ def stamp_lineage(df: DataFrame, job_id: str | None = None, run_ts: dt.datetime
     if job_id is not None:
         cols["job_id"] = F.lit(job_id)
     if run_ts is not None:
-        cols["ingest_timestamp"] = F.lit(run_ts).cast("timestamp_ntz")
+        cols["ingest_timestamp"] = ntz_literal(run_ts)
     if version is not None:
         cols["model_version"] = F.lit(version)
     return df.withColumns(cols)
