@@ -19,7 +19,7 @@ from marketweave.operators import timeseries as ts
 from marketweave.operators.keyed import (first_per_key, insert_missing, key_violations,
                                          new_rows, publish_version, read_current)
 from marketweave.schemas import BAR_COLUMNS
-from marketweave.session import run_dir
+from marketweave.session import run_dir, task_count
 from marketweave.sources.files import export_csv
 from marketweave.sources.tables import read_table
 
@@ -109,11 +109,13 @@ def load_bars(spark: SparkSession, stored: DataFrame, batch: DataFrame, target:
 def export_by_ticker(df: DataFrame, root: str) -> DataFrame:
     """One Parquet partition and one CSV folder per lower-cased ticker.
 
-    Rows are repartitioned by the key so that each key's rows land in one
-    file per format instead of one per input partition.
+    Rows are repartitioned by key and year, so a key's folder holds one file
+    per year rather than one per input partition, and a ticker holding a
+    large share of the rows is written by several tasks.
     """
     keyed = df.withColumn("ticker_key", F.lower(F.col("ticker")))
-    keyed = keyed.repartition("ticker_key").sortWithinPartitions("ticker_key", "date", "ticker")
+    keyed = (keyed.repartition(task_count(df.sparkSession), "ticker_key", F.year("date"))
+                  .sortWithinPartitions("ticker_key", "date", "ticker"))
     keyed.write.mode("overwrite").partitionBy("ticker_key").parquet(f"{root}/parquet")
     export_csv(keyed, f"{root}/csv", partition_by="ticker_key")
     return keyed
