@@ -2,8 +2,8 @@
 
 It stands in for a pretrained classifier (which a caller passes as a
 ``predict_batch_udf``); it keeps the data flow and output labels, not a
-model's quality.  The lexicon is a literal map, so scoring is a row-local
-JVM expression with no join or shuffle.
+model's quality.  The word lists become two whole-word regexes, so scoring
+is a row-local JVM expression with no join, shuffle or per-token lambda.
 """
 
 from __future__ import annotations
@@ -24,21 +24,21 @@ NEGATIVE_WORDS = ["bearish", "cut", "cuts", "decline", "declines", "downgrade",
                   "warn", "warned", "warning", "weak", "weaker", "worst", "slowdown", "risk"]
 
 
-def _lexicon() -> Column:
-    pairs = []
-    for w in POSITIVE_WORDS:
-        pairs += [F.lit(w), F.lit(1)]
-    for w in NEGATIVE_WORDS:
-        pairs += [F.lit(w), F.lit(-1)]
-    return F.create_map(*pairs)
+def _whole_words(words: list[str]) -> str:
+    """Regex matching any of ``words`` as a whole token."""
+    return r"(?<![\p{L}\p{N}])(" + "|".join(words) + r")(?![\p{L}\p{N}])"
 
 
 def lexicon_tone(text: Column, max_tokens: int = MAX_TOKENS) -> Column:
-    """positive, negative or neutral from the lexicon sum over the first tokens."""
+    """positive, negative or neutral from the lexicon sum over the first tokens.
+
+    The first ``max_tokens`` letter/digit tokens are joined by spaces and the
+    positive and negative words among them counted with native regex counts.
+    """
     tokens = F.slice(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), 1, max_tokens)
-    lex = _lexicon()
-    scores = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lex, t), F.lit(0)))
-    total = F.aggregate(scores, F.lit(0), lambda a, b: a + b)
+    joined = F.array_join(tokens, " ")
+    total = (F.regexp_count(joined, F.lit(_whole_words(POSITIVE_WORDS)))
+             - F.regexp_count(joined, F.lit(_whole_words(NEGATIVE_WORDS))))
     return (F.when(total > 0, F.lit("positive"))
              .when(total < 0, F.lit("negative"))
              .otherwise(F.lit("neutral")))

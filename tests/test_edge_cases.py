@@ -185,3 +185,12 @@ def test_html_unclosed_paragraph_closed_by_next_block():
     out = extract(page, False)
     assert out["text"] == "onetwoAbout the AuthorsNbio"
     assert out["authors"][0]["name"] == "N" and out["authors"][0]["bio"] == "bio"
+
+
+def test_lexicon_tone_counts_whole_words(spark):
+    from marketweave.operators.tone import lexicon_tone
+    # Texts made up for the test.
+    df = spark.createDataFrame([("Shares surge; earnings beat. Beat!",), ("Profit fell, loss and slump",),
+                                ("flat day",), ("beatific",), (("surge " * 600) + "loss " * 700,)], "t string")
+    got = [r[0] for r in df.select(lexicon_tone(F.col("t"))).collect()]
+    assert got == ["positive", "negative", "neutral", "neutral", "positive"]
