@@ -23,23 +23,32 @@ def strict_date(col: Column) -> Column:
     return F.when(col.rlike(ISO_DATE_ONLY), col.try_cast("date"))
 
 
+def _wall_clock(text: Column, fmt: str) -> Column:
+    """Parse wall-clock text to a zone-less timestamp; null when it does not parse.
+
+    ``try_to_timestamp`` only validates (it tolerates bad text); the value
+    comes from ``to_timestamp_ntz``, which applies no time zone, so a session
+    zone with daylight-saving gaps cannot shift it.
+    """
+    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(),
+                  F.to_timestamp_ntz(text, F.lit(fmt)))
+
+
 def iso_local_timestamp(col: Column) -> Column:
     """The yyyy-MM-ddTHH:mm:ss part as a zone-less timestamp; offsets ignored."""
     core = F.regexp_extract(col, ISO_DATETIME_PREFIX, 0)
-    return F.when(col.rlike(ISO_DATETIME_PREFIX),
-                  F.try_to_timestamp(core, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(col.rlike(ISO_DATETIME_PREFIX), _wall_clock(core, "yyyy-MM-dd'T'HH:mm:ss"))
 
 
 def rfc822_local_timestamp(col: Column) -> Column:
     """Day, month, year and time of an RFC 822 text; the offset is not applied."""
     core = F.concat_ws(" ", *[F.regexp_extract(col, RFC822_CORE, i) for i in (1, 2, 3, 4)])
-    return F.when(col.rlike(RFC822_CORE),
-                  F.try_to_timestamp(core, F.lit("d MMM yyyy HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(col.rlike(RFC822_CORE), _wall_clock(core, "d MMM yyyy HH:mm:ss"))
 
 
 def job_minute(job_id: Column) -> Column:
     """The yyyyMMddHHmm stamp at the start of a job id, as a timestamp."""
-    return F.try_to_timestamp(F.substring(job_id, 1, 12), F.lit("yyyyMMddHHmm")).cast("timestamp_ntz")
+    return _wall_clock(F.substring(job_id, 1, 12), "yyyyMMddHHmm")
 
 
 def epoch_micros(col: Column) -> Column:
