@@ -45,7 +45,7 @@ def new_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
 
 # Batches with at most this many rows have their keys broadcast to find the
 # stored keys they hit, so the stored table is scanned but never shuffled.
-SMALL_BATCH_ROWS = 2_000_000
+SMALL_BATCH_ROWS = 1_000_000
 
 
 def new_rows_small_batch(batch: DataFrame, existing: DataFrame, keys: Sequence[str],

@@ -18,7 +18,7 @@ from marketweave.functions.text import not_blank, word_count
 from marketweave.operators import html as H
 from marketweave.operators.keyed import first_per_key, insert_missing, new_rows
 from marketweave.runtime import run_stamp, run_time
-from marketweave.session import run_dir, task_count
+from marketweave.session import materialize, run_dir, task_count
 from marketweave.sources.files import export_csv
 from marketweave.sources.tables import read_table
 
@@ -183,12 +183,21 @@ def feed_etl(spark: SparkSession, base: str, warehouse: str | None = None,
     return spark.read.parquet(f"{warehouse}/stage/posts").select(*POST_COLUMNS)
 
 
-def post_tag_rows(spark: SparkSession, base: str) -> DataFrame:
-    return tag_rows_from(read_table(spark, base, "feed_entries"))
+def stage_insert(spark: SparkSession, rows: DataFrame, name: str,
+                 stage: str | None = None) -> DataFrame:
+    """Insert rows into a stage table ignoring existing keys; return the table."""
+    target = stage or f"{run_dir(spark, 'stage')}/{name}"
+    insert_missing(spark, rows, target, STAGE_KEYS[name])
+    return spark.read.parquet(target).select(*rows.columns)
+
+
+def post_tag_rows(spark: SparkSession, base: str, stage: str | None = None) -> DataFrame:
+    """Stage tag rows: one per exact (term, post), first job wins."""
+    return stage_insert(spark, tag_rows_from(read_table(spark, base, "feed_entries")), "tags", stage)
 
 
 def top_tags(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
-    return top_terms(post_tag_rows(spark, base), n)
+    return top_terms(tag_rows_from(read_table(spark, base, "feed_entries")), n)
 
 
 def post_tags_dataset(spark: SparkSession, base: str, path: str | None = None,
@@ -218,16 +227,23 @@ def _elements(spark, base, name, run_ts=None):
     return element_tables(parsed, run_ts)[name]
 
 
-def post_images(spark: SparkSession, base: str) -> DataFrame:
-    return _elements(spark, base, "images")
+def post_images(spark: SparkSession, base: str, stage: str | None = None) -> DataFrame:
+    return stage_insert(spark, _elements(spark, base, "images"), "images", stage)
 
 
-def post_links(spark: SparkSession, base: str) -> DataFrame:
-    return _elements(spark, base, "links")
+def post_links(spark: SparkSession, base: str, stage: str | None = None) -> DataFrame:
+    """Stage link rows; anchors without ``href`` are counted apart as rejects."""
+    target = stage or f"{run_dir(spark, 'stage')}/links"
+    parsed = materialize(spark, parsed_posts(read_table(spark, base, "feed_entries")), "parsed_posts")
+    anchors = H.link_rows(parsed.withColumnRenamed("id", "post_id"), keep_missing_href=True)
+    (anchors.where(F.col("href").isNull()).groupBy().count()
+            .withColumnRenamed("count", "rejected_links")
+            .write.mode("overwrite").parquet(f"{target}_rejects"))
+    return stage_insert(spark, element_tables(parsed)["links"], "links", target)
 
 
-def post_authors(spark: SparkSession, base: str) -> DataFrame:
-    return _elements(spark, base, "authors")
+def post_authors(spark: SparkSession, base: str, stage: str | None = None) -> DataFrame:
+    return stage_insert(spark, _elements(spark, base, "authors"), "authors", stage)
 
 
 def pending_posts(spark: SparkSession, base: str) -> DataFrame:

@@ -346,9 +346,12 @@ def macro_features_from(typed: DataFrame, calendar: DataFrame, asof: bool = Fals
 
 # ----------------------------------------------------------------- jobs
 
-def observation_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Macro observations whose date or value text is unusable, with a reason."""
-    return observation_rejects_from(read_table(spark, base, "series_observations"))
+def observation_rejects(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Macro observations whose date or value text is unusable, written apart."""
+    rejects = observation_rejects_from(read_table(spark, base, "series_observations"))
+    target = target or f"{run_dir(spark, 'observation_rejects')}/observation_rejects"
+    rejects.write.mode("append").parquet(target)
+    return spark.read.parquet(target)
 
 
 def rate_daily_series(spark: SparkSession, base: str) -> DataFrame:
