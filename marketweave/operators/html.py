@@ -68,6 +68,25 @@ class Node:
         return next(self.iter(tag), None)
 
 
+def _attrs(pairs) -> dict:
+    """Attributes by name; a repeated attribute keeps its first value."""
+    out = {}
+    for k, v in pairs:
+        out.setdefault(k, v if v is not None else "")
+    return out
+
+
+def sole_string(node: Node) -> str | None:
+    """The node's only text, following a chain of single-child elements."""
+    while True:
+        if len(node.children) != 1:
+            return None
+        child = node.children[0]
+        if isinstance(child, str):
+            return child
+        node = child
+
+
 class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -85,7 +104,7 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK:
             self._close_paragraph()
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
+        node = Node(tag, _attrs(attrs), self.cur)
         self.cur.children.append(node)
         if tag not in VOID:
             self.cur = node
@@ -93,7 +112,7 @@ class TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         if tag in BLOCK:
             self._close_paragraph()
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
+        node = Node(tag, _attrs(attrs), self.cur)
         self.cur.children.append(node)
 
     def handle_endtag(self, tag):
@@ -118,8 +137,7 @@ def parse(markup: str) -> Node:
 def _authors(root: Node):
     heading = None
     for h in root.iter("h3"):
-        if len(h.children) == 1 and isinstance(h.children[0], str) \
-                and h.children[0] == AUTHORS_HEADING:
+        if sole_string(h) == AUTHORS_HEADING:
             heading = h
             break
     if heading is None:

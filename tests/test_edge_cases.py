@@ -194,3 +194,11 @@ def test_lexicon_tone_counts_whole_words(spark):
                                 ("flat day",), ("beatific",), (("surge " * 600) + "loss " * 700,)], "t string")
     got = [r[0] for r in df.select(lexicon_tone(F.col("t"))).collect()]
     assert got == ["positive", "negative", "neutral", "neutral", "positive"]
+
+
+def test_html_first_attribute_wins_and_heading_chain():
+    out = extract('<img src="a.png" src="b.png"><h3><strong>About the Authors</strong></h3>'
+                  '<p><img src="p.jpg"><strong>Kim</strong> Kim codes.</p>', False)
+    assert out["images"][0]["src"] == "a.png"
+    # The name is removed once: its copy in the strong element, not the one in the text.
+    assert out["authors"][0]["name"] == "Kim" and out["authors"][0]["bio"] == "Kim codes."
