@@ -35,3 +35,8 @@ def has_visible_text(col: Column) -> Column:
 def not_blank(col: Column) -> Column:
     """Non-null text with at least one character that is not white space."""
     return col.isNotNull() & col.rlike(VISIBLE_CHAR)
+
+
+def split_labels(col: Column) -> Column:
+    """Comma-joined labels back to a list."""
+    return F.split(col, ",")

@@ -145,3 +145,27 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no published version under {root}")
     return spark.read.parquet(f"{root}/{version}")
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates; missing columns are null."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
+def lookup_rows(df: DataFrame, key: str, values) -> DataFrame:
+    """Rows whose ``key`` is among ``values`` (a list, or a DataFrame of keys)."""
+    if isinstance(values, DataFrame):
+        return df.join(values.select(F.col(values.columns[0]).alias(key)), key, "left_semi")
+    return df.where(F.col(key).isin(list(values)))
+
+
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    return df.select(key).distinct()
+
+
+def sort_panel(df: DataFrame, by: list[str], within_partitions: bool = False) -> DataFrame:
+    """Order a panel by ``by``; before writes, sorting within partitions suffices."""
+    return df.sortWithinPartitions(*by) if within_partitions else df.orderBy(*by)
