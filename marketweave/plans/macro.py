@@ -144,7 +144,7 @@ def regime_spells_from(analysis: DataFrame) -> DataFrame:
     within a run.
     """
     by_day = ts.series_window(["series_id"])
-    by_regime = ts.Window.partitionBy("series_id", "rate_regime").orderBy("date")
+    by_regime = Window.partitionBy("series_id", "rate_regime").orderBy("date")
     runs = analysis.select(
         "series_id", "date", "rate_regime",
         (F.row_number().over(by_day) - F.row_number().over(by_regime)).alias("_run"))
