@@ -60,20 +60,34 @@ def pct_change_rows(col: str, n: int, keys: Sequence[str], order: str = "date")
     return (F.try_divide(F.col(col), prev) - F.lit(1.0)) * F.lit(100.0)
 
 
-def _trailing(keys: Sequence[str], n: int, order: str):
-    return series_window(keys, order).rowsBetween(1 - n, Window.currentRow)
+def trailing_values(col: str, n: int, keys: Sequence[str], order: str = "date") -> list[Column]:
+    """The values n-1 rows back up to the current row, oldest first."""
+    w = series_window(keys, order)
+    return [F.lag(F.col(col), k).over(w) for k in range(n - 1, 0, -1)] + [F.col(col)]
+
+
+def _sum_in_order(values: list[Column]) -> Column:
+    total = values[0]
+    for v in values[1:]:
+        total = total + v
+    return total
 
 
 def rolling_mean(col: str, n: int, keys: Sequence[str], order: str = "date") -> Column:
-    """Mean of the current and previous n-1 rows; null unless all n are non-null."""
-    f = _trailing(keys, n, order)
-    return F.when(F.count(F.col(col)).over(f) == n, F.avg(F.col(col)).over(f))
+    """Mean of the current and previous n-1 rows; null unless all n are non-null.
+
+    Summed left to right from the oldest row, so the result does not depend
+    on an engine's summation order (a missing or null row makes it null).
+    """
+    return _sum_in_order(trailing_values(col, n, keys, order)) / F.lit(float(n))
 
 
 def rolling_std(col: str, n: int, keys: Sequence[str], order: str = "date") -> Column:
-    """Sample standard deviation over n rows with the rolling_mean guard."""
-    f = _trailing(keys, n, order)
-    return F.when(F.count(F.col(col)).over(f) == n, F.stddev_samp(F.col(col)).over(f))
+    """Sample standard deviation over n rows with the rolling_mean rule (two-pass)."""
+    values = trailing_values(col, n, keys, order)
+    mean = _sum_in_order(values) / F.lit(float(n))
+    squares = _sum_in_order([(v - mean) * (v - mean) for v in values])
+    return F.sqrt(squares / F.lit(float(n - 1)))
 
 
 def zscore(col: str, keys: Sequence[str]) -> Column:

@@ -26,13 +26,14 @@ analysis AS (
          value - lag(value, 1) OVER w AS change_1d,
          value - lag(value, 5) OVER w AS change_5d,
          value - lag(value, 20) OVER w AS change_20d,
-         CASE WHEN count(value) OVER w5 = 5 THEN avg(value) OVER w5 END AS ma5,
-         CASE WHEN count(value) OVER w20 = 20 THEN avg(value) OVER w20 END AS ma20
+         (lag(value, 4) OVER w + lag(value, 3) OVER w + lag(value, 2) OVER w + lag(value, 1) OVER w + value) / 5.0 AS ma5,
+         (lag(value, 19) OVER w + lag(value, 18) OVER w + lag(value, 17) OVER w + lag(value, 16) OVER w + lag(value, 15) OVER w
+         + lag(value, 14) OVER w + lag(value, 13) OVER w + lag(value, 12) OVER w + lag(value, 11) OVER w + lag(value, 10) OVER w
+         + lag(value, 9) OVER w + lag(value, 8) OVER w + lag(value, 7) OVER w + lag(value, 6) OVER w + lag(value, 5) OVER w
+         + lag(value, 4) OVER w + lag(value, 3) OVER w + lag(value, 2) OVER w + lag(value, 1) OVER w + value) / 20.0 AS ma20
   FROM daily
   WHERE series_id LIKE 'IR.%'
-  WINDOW w AS (PARTITION BY series_id ORDER BY date),
-         w5 AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
-         w20 AS (PARTITION BY series_id ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+  WINDOW w AS (PARTITION BY series_id ORDER BY date)
 ),
 rated AS (
   SELECT *, CASE WHEN change_5d > 0.01 THEN 'Tightening' WHEN change_5d < -0.01 THEN 'Easing'
