@@ -48,12 +48,12 @@ def first_entries(entries: DataFrame) -> DataFrame:
 def parsed_posts(entries: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Posts with their HTML parsed once: post columns plus the element arrays.
 
-    Entries are hash-partitioned by id with an explicit count; the dedupe
-    window reuses that partitioning, and the Python parse runs in as many
-    tasks.
+    Repeated entries are cut to one per id on the map side before the
+    dedupe's shuffle, so a post repeated across many jobs never meets in one
+    task; the unique posts are then spread over an explicit task count for
+    the Python parse.
     """
-    spread = entries.repartition(task_count(entries.sparkSession), "id")
-    first = first_entries(spread).select(
+    first = first_entries(entries).repartition(task_count(entries.sparkSession), "id").select(
         "id", "link", "title", "summary",
         F.get(F.col("content"), 0)["value"].alias("content_source"),
         "job_id", rfc822_local_timestamp(F.col("published")).alias("published"))
@@ -154,9 +154,10 @@ def feed_etl(spark: SparkSession, base: str, warehouse: str | None = None,
 
     The posts' HTML is parsed once and the parse is written to the run folder
     (cutting lineage), then the five tables are derived from it.  Each table
-    is written as one Parquet output per job, the raw tables are replaced by
-    the run's rows, and the stage tables receive only unseen keys, so a rerun
-    adds nothing.  Anchors without ``href`` are rejected at load and counted.
+    is written as one Parquet output per job (a very large job spans several
+    files), the raw tables are replaced by the run's rows, and the stage
+    tables receive only unseen keys, so a rerun adds nothing.  Anchors
+    without ``href`` are rejected at load and counted.
     Returns the stage posts table.
     """
     warehouse = warehouse or run_dir(spark, "feeds")
@@ -170,8 +171,10 @@ def feed_etl(spark: SparkSession, base: str, warehouse: str | None = None,
     tables.update(element_tables(parsed, run_ts))
     n = task_count(spark)
     for name, df in tables.items():
-        # Each job's rows go to one task, so each job gets one file per table.
-        (df.repartition(n, "job_id").write.mode("overwrite")
+        # Range partitions on (job, post) keep a small job's rows in one task
+        # (one file per job and table) and split a hot job over several.
+        post_key = "id" if name == "posts" else "post_id"
+        (df.repartitionByRange(n, "job_id", post_key).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("job_id").parquet(f"{warehouse}/jobs/{name}"))
         df.write.mode("overwrite").parquet(f"{warehouse}/raw/{name}")

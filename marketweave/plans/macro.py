@@ -36,10 +36,10 @@ def typed_observations(obs: DataFrame) -> DataFrame:
     """(series_id, date, value) with one row per series and valid date.
 
     The value is the decimal number in the trimmed text, else null.  A repeated
-    (series_id, date) keeps the latest fetch, then the largest value.  Rows
-    are hash-partitioned by series first: the aggregation and every later
-    per-series window then share that one exchange (a series is bounded by
-    its calendar, so the key cannot be hot).
+    (series_id, date) keeps the latest fetch, then the largest value.  The
+    aggregation combines repeated fetches on the map side before its
+    shuffle, so a series fetched many times never meets in one task; later
+    per-series windows shuffle only one row per series and date.
     """
     parsed = obs.select(
         "series_id",
@@ -48,8 +48,7 @@ def typed_observations(obs: DataFrame) -> DataFrame:
         "fetched_at",
     ).where(F.col("date").isNotNull() & F.col("series_id").isNotNull())
     latest = F.max(F.struct("fetched_at", "value"))
-    return (parsed.repartition("series_id").groupBy("series_id", "date")
-                  .agg(latest["value"].alias("value")))
+    return parsed.groupBy("series_id", "date").agg(latest["value"].alias("value"))
 
 
 def observation_rejects_from(obs: DataFrame) -> DataFrame:

@@ -35,9 +35,10 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
     Ties within a pull go to the smallest close, then smallest open (nulls
     last).  Prices are rounded half to even at two places; NaN and infinity
-    become null; volume is truncated to a long.  Rows are hash-partitioned
-    by ticker, so the dedupe and later per-ticker windows share one exchange
-    (a ticker's history is bounded by its trading days).
+    become null; volume is truncated to a long.  The dedupe keeps the first
+    row per key on the map side before its shuffle, so repeated pulls of a
+    hot ticker are cut down in every task instead of meeting in one; later
+    per-ticker windows shuffle only the deduplicated rows.
     """
     typed = raw.select(
         "ticker",
@@ -45,7 +46,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
         *[clean_price(F.col(c)).alias(c) for c in PRICE_COLUMNS],
         to_volume(F.col("volume")).alias("volume"),
         "pulled_at",
-    ).where(F.col("date").isNotNull() & F.col("ticker").isNotNull()).repartition("ticker")
+    ).where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
     order = [F.col("pulled_at").asc(), F.col("close").asc_nulls_last(),
              F.col("open").asc_nulls_last(), F.col("high").asc_nulls_last(),
              F.col("low").asc_nulls_last(), F.col("adj_close").asc_nulls_last(),

@@ -130,10 +130,15 @@ def search_news_from(clean: DataFrame, companies: DataFrame, as_of: dt.date,
 # ------------------------------------------------------------ full text
 
 def best_pages(pages: DataFrame) -> DataFrame:
-    """Per url, the latest successful fetch with a body."""
+    """Per url, the latest successful fetch with a body.
+
+    Repeated fetches are cut to one per url on the map side before the
+    shuffle; the surviving pages are then spread over an explicit task count
+    for the HTML parse that follows.
+    """
     ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    ok = ok.repartition(task_count(pages.sparkSession), "url")
-    return first_per_key(ok, ["url"], [F.col("fetched_at").desc()]).select("url", "html")
+    best = first_per_key(ok, ["url"], [F.col("fetched_at").desc()]).select("url", "html")
+    return best.repartition(task_count(pages.sparkSession), "url")
 
 
 def with_full_text(clean: DataFrame, pages: DataFrame) -> DataFrame:
