@@ -326,13 +326,14 @@ def macro_features_from(typed: DataFrame, calendar: DataFrame, asof: bool = Fals
     base = align_to_calendar(align_to_calendar(grid, rate, "rate_obs", k, asof), gdp, "gdp_obs", k, asof)
     f = base.select("code", "date", F.col("rate_obs").alias("interest_rate"),
                     F.col("gdp_obs").alias("gdp_level"))
+    f = ts.with_rolling_std(f, "interest_rate", 20, k, "rate_volatility")
     f = f.select(
         "code", "date", "interest_rate",
         ts.lag_diff("interest_rate", 1, k).alias("rate_change_1d"),
         ts.lag_diff("interest_rate", 5, k).alias("rate_change_5d"),
         ts.lag_diff("interest_rate", 20, k).alias("rate_change_20d"),
         ts.pct_change_rows("interest_rate", 5, k).alias("rate_momentum"),
-        ts.rolling_std("interest_rate", 20, k).alias("rate_volatility"),
+        "rate_volatility",
         "gdp_level",
         ts.pct_change_rows("gdp_level", 1, k).alias("gdp_growth"),
         ts.pct_change_rows("gdp_level", 20, k).alias("gdp_momentum"),

@@ -144,6 +144,7 @@ def price_features_from(bars: DataFrame) -> DataFrame:
     """Daily return, momentum, means and volatility of close per ticker."""
     k = ["ticker"]
     f = bars.select("ticker", "date", "close").withColumn("_filled", ts.forward_fill("close", k))
+    f = ts.with_rolling_std(f, "close", 20, k, "vol_20")
     return f.select(
         "ticker", "date", "close",
         ts.pct_change_rows("_filled", 1, k).alias("ret_1d"),
@@ -151,7 +152,7 @@ def price_features_from(bars: DataFrame) -> DataFrame:
         ts.pct_change_rows("close", 20, k).alias("mom_20"),
         ts.rolling_mean("close", 5, k).alias("ma5"),
         ts.rolling_mean("close", 20, k).alias("ma20"),
-        ts.rolling_std("close", 20, k).alias("vol_20"),
+        "vol_20",
     )
 
 
