@@ -80,3 +80,27 @@ def test_calendar_alignment_exact_and_asof(spark):
     exact = [r["v"] for r in align_to_calendar(cal, obs, "v").orderBy("date").collect()]
     asof = [r["v"] for r in align_to_calendar(cal, obs, "v", asof=True).orderBy("date").collect()]
     assert exact == [None, None] and asof == [5.0, 5.0]
+
+
+def test_large_pull_spreads_over_objects_and_reads_back(spark, scratch):
+    from marketweave.sources.envelope import flatten_prices, read_envelopes, write_envelopes
+    pull_a, pull_b = dt.datetime(2024, 1, 2, 23, 0), dt.datetime(2024, 1, 3, 23, 0)
+    # Seven bars in one pull, three of them exact copies; one bar in another.
+    rows = [("AAA", "2024-01-02", 1.0, 2.0, 0.5, 1.5, 1.5, 10.0, pull_a)] * 3 + [
+        ("AAA", "2024-01-01", 1.0, 2.0, 0.5, 1.4, 1.4, 11.0, pull_a),
+        ("BBB", "2024-01-02", 5.0, 6.0, 4.5, 5.5, None, 12.0, pull_a),
+        ("BBB", "2024-01-01", 5.0, 6.0, 4.5, 5.4, 5.4, None, pull_a),
+        ("CCC", "2024-01-02", 9.0, 9.5, 8.5, 9.1, 9.1, 13.0, pull_a),
+        ("AAA", "2024-01-03", 1.1, 2.1, 0.6, 1.6, 1.6, 14.0, pull_b)]
+    bars = spark.createDataFrame(rows, "ticker string, date string, open double, high double, "
+                                       "low double, close double, adj_close double, "
+                                       "volume double, pulled_at timestamp_ntz").repartition(3)
+    path = os.path.join(scratch, f"env-{uuid.uuid4().hex[:6]}")
+    write_envelopes(bars, path, max_bars=3)
+    objects = spark.read.text(path).collect()
+    # ceil(7 / 3) parts for the large pull and one for the small pull.
+    assert len(objects) == 4
+    good, bad = read_envelopes(spark, path)
+    assert bad.count() == 0
+    got = sorted(tuple(r) for r in flatten_prices(good).collect())
+    assert got == sorted(tuple(r) for r in bars.collect())
