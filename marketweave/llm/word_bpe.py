@@ -15,7 +15,6 @@ import json
 import os
 import re
 import unicodedata
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,7 +26,7 @@ from marketweave.operators.shipping import ship_by_value
 
 NO_PAIR = 1 << 62
 # Separators that Python's str.split takes as white space though Unicode does not.
-INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")
+INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
@@ -45,7 +44,7 @@ def byte_alphabet() -> list[str]:
 class WordBpe:
     """Encoder and decoder; ids travel as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, cache_size: int = 250_000):
+    def __init__(self, path: str, cache_size: int = 1_000_000):
         with open(path, encoding="utf-8") as fh:
             self.spec = json.load(fh)
         self.cache_size = cache_size
@@ -71,8 +70,7 @@ class WordBpe:
         self.pair_keys = keys[self.pair_rank]
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
         self.added = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
-        self.find_added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
-                                     or "(?!)")
+        self.find_added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
         self.words = regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.added.items()}
         self.tokens = [names.get(i, "").encode() for i in range(max(names) + 1)]
@@ -146,7 +144,7 @@ class WordBpe:
                     out[at] = flat[start_byte:end_byte]
         return out
 
-    def _add_pieces(self, pieces: list[str]) -> None:
+    def _add_pieces(self, pieces: set[str]) -> None:
         """Encode pieces that the cache lacks, and the words they consist of."""
         known = self.cache
         cut = [(p, self.words.findall(p)) for p in pieces if not p.isalpha()]
@@ -161,25 +159,36 @@ class WordBpe:
             text = unicodedata.normalize("NFC", text)
         # Python's lower() knows a final sigma; the vocabulary maps each letter alone.
         text = text.replace("Σ", "σ").lower()
-        if INFORMATION_SEPARATORS.search(text):
+        if any(c in text for c in INFORMATION_SEPARATORS):
             return [p for p in WHITE_SPACE.split(text) if p]
         return text.split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts; added tokens in a text are taken as such."""
-        parts = []
-        for text in texts:
-            own, at = [], 0
-            for found in self.find_added.finditer(text) if self.added else ():
-                own += [self._pieces(text[at:found.start()]), self.added[found[0]].to_bytes(4, "little")]
-                at = found.end()
-            parts.append([*own, self._pieces(text[at:] if at else text)])
         if len(self.cache) > self.cache_size:
             self.cache.clear()
-        self._add_pieces(list(set(chain.from_iterable(
-            p for own in parts for p in own if isinstance(p, list))).difference(self.cache)))
-        known = self.cache.__getitem__
-        return [b"".join([b"".join(map(known, p)) if isinstance(p, list) else p for p in own]) for own in parts]
+        parts, missing = [], set()
+        for text in texts:
+            cuts = [text]
+            if any(token in text for token in self.added):
+                cuts = self.find_added.split(text)
+            for number, cut in enumerate(cuts):
+                # Every other cut is an added token, which the pattern captures.
+                pieces = [] if number % 2 else self._pieces(cut)
+                ids = [self.added[cut].to_bytes(4, "little")] if number % 2 else list(map(self.cache.get, pieces))
+                gaps = [i for i, known in enumerate(ids) if known is None]
+                missing.update([pieces[i] for i in gaps])
+                parts.append((ids, gaps, pieces, number == len(cuts) - 1))
+        self._add_pieces(missing)
+        out, text_ids = [], []
+        for ids, gaps, pieces, ends_text in parts:
+            for i in gaps:
+                ids[i] = self.cache[pieces[i]]
+            text_ids += ids
+            if ends_text:
+                out.append(b"".join(text_ids))
+                text_ids = []
+        return out
 
     def decode(self, ids: bytes) -> bytes:
         """UTF-8 text of the ids: the tokens, joined by spaces."""
