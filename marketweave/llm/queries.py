@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.llm.content_sort import content_groups
+from marketweave.llm.language import fit_language_model, identify_languages
 from marketweave.llm.packing import pack_documents
+from marketweave.llm.quality import score_quality
 from marketweave.llm.simhash import near_duplicate_groups
 from marketweave.llm.tables import read_corpus_table
+from marketweave.llm.toxicity import fit_toxicity_model, score_toxicity
 from marketweave.llm.vector_search import exact_top_k
 from marketweave.llm.warc import archive_pages, read_members, record_page
 from marketweave.llm.word_bpe import encode_texts
 
 
+def _fold(folds: int):
+    """A fold of the documents that depends on their id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     ids = encode_texts(read_corpus_table(spark, base, "documents"))
@@ -48,3 +56,23 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     records = read_members(archive_pages(read_corpus_table(spark, base, "pages"), least_bytes=1000))
     return records.select(record_page("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", record_page("refers_to").cast("long").alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned from three of four folds of the labelled ones."""
+    docs = read_corpus_table(spark, base, "documents")
+    model = fit_language_model(docs.where(_fold(4) != 2))
+    return identify_languages(docs, model).withColumn("held_out", _fold(4) == 2)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled good, and whether it stays."""
+    labels = read_corpus_table(spark, base, "labels")
+    return score_quality(read_corpus_table(spark, base, "documents"), labels.where("quality = 1"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two of three folds."""
+    docs = read_corpus_table(spark, base, "documents")
+    model = fit_toxicity_model(docs, read_corpus_table(spark, base, "labels").where(_fold(3) != 1))
+    return score_toxicity(docs, model).withColumn("held_out", _fold(3) == 1)

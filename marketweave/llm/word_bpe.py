@@ -44,7 +44,7 @@ def byte_alphabet() -> list[str]:
 class WordBpe:
     """Encoder and decoder; ids travel as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, cache_size: int = 1_000_000):
+    def __init__(self, path: str, cache_size: int = 1_500_000):
         with open(path, encoding="utf-8") as fh:
             self.spec = json.load(fh)
         self.cache_size = cache_size
