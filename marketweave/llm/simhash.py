@@ -146,7 +146,8 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
                 row, key = fuzzy_keys(part.view(np.uint64), patterns, single)
                 yield pd.DataFrame({"key": key, "print": part[row]})
 
-    keyed = prints.mapInPandas(spread, "key long, print long")
+    # Few bytes become many keys, so the fingerprints are spread over all tasks first.
+    keyed = prints.repartition(task_count(prints.sparkSession)).mapInPandas(spread, "key long, print long")
     buckets = keyed.repartition(task_count(prints.sparkSession), "key").sortWithinPartitions("key")
     return buckets.mapInPandas(lambda b: _links(b, most_bits), "a long, b long").distinct()
 
