@@ -134,7 +134,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       label_col: str = "toxic", sample_rows: int = 8000, lists: int = 4,
+                       label_col: str = "toxic", sample_rows: int = 4000, lists: int = 4,
                        least_excess: float = 4.0) -> ToxicityModel | None:
     """Learn from about ``sample_rows`` labelled texts, picked by a hash of their id.
 
@@ -151,8 +151,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     if not 0 < toxic.sum() < len(toxic):
         return None
     insults = {bucket for words in INSULTS.values() for bucket in word_buckets(words).tolist()}
-    inside, everywhere = (np.bincount(np.concatenate(sample["buckets"][rows].tolist()), minlength=1 << BUCKET_BITS)
-                          for rows in (toxic, toxic | ~toxic))
+    inside, everywhere = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int32)
+    for buckets, counts in zip(sample["buckets"], toxic):
+        everywhere[buckets] += 1
+        inside[buckets] += counts
     # Beginnings that toxic examples hold far more often than chance would have it.
     chance = everywhere * toxic.mean()
     excess = np.where(2 * inside > everywhere, (inside - chance) / np.sqrt(chance + 1), 0)
