@@ -156,7 +156,8 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
     good = trusted_ids.select(trusted_ids[id_col].alias("id")).dropna().distinct()
     checks = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     text = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    model = train_model(text.join(good.where(~checks), "id", "left_semi"))
+    # One kind of join at every size; the ids grow with the corpus, so none is broadcast.
+    model = train_model(text.hint("merge").join(good.where(~checks), "id", "left_semi"))
     if model is None:
         nothing = F.lit(None).cast("double")
         return docs.select(docs[id_col], docs[lang_col].cast("string").alias("lang"), nothing.alias("perplexity"),
