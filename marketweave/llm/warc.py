@@ -166,8 +166,10 @@ def normalise_archives(archives: DataFrame, revisits: DataFrame, level: int = 6)
             found += [(target, *e) for e in entries]
         return pd.DataFrame(found, columns=["archive", "offset", "length", "record_id", "record_type"])
 
-    files = archives.select(F.col("archive").alias("source")).distinct()
-    return (files.groupBy("source").cogroup(revisits.groupBy("archive"))
+    # Archives are few but heavy, so they are dealt to tasks by count, not by bytes.
+    tasks = task_count(archives.sparkSession)
+    files = archives.select(F.col("archive").alias("source")).distinct().repartition(tasks, "source")
+    return (files.groupBy("source").cogroup(revisits.repartition(tasks, "archive").groupBy("archive"))
             .applyInPandas(rewrite, f"archive string, {ENTRY}"))
 
 
