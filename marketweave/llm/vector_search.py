@@ -44,18 +44,29 @@ def best_in_block(query_ids, queries, ids, vectors, k: int, step: int = 16, tile
     columns = np.ascontiguousarray(vectors.T)
     worst = np.full(len(queries), -np.inf)
     top = pd.DataFrame({"q": np.array([], dtype=np.int64), "c": np.array([], dtype=np.int64), "score": []})
+    steps = range(0, dims, step)
     for at in range(0, len(ids), tile):
-        score = queries[:, :step] @ columns[:step, at:at + tile]
-        # A margin covers the rounding of the norms; scores are exact integers.
-        alive = score + np.outer(left_q[0], left_v[0][at:at + tile]) + 0.5 >= worst[:, None]
-        alive &= query_ids[:, None] != ids[None, at:at + tile]
-        q, c = np.nonzero(alive)
-        score, c = score[q, c], c + at
-        for number, start in enumerate(range(step, dims, step), 1):
-            for dim in range(start, min(start + step, dims)):
-                score += queries[q, dim] * columns[dim, c]
-            keep = score + left_q[number][q] * left_v[number][c] + 0.5 >= worst[q]
-            q, c, score = q[keep], c[keep], score[keep]
+        here = slice(at, at + tile)
+        score, pairs = np.zeros((len(queries), len(ids[here]))), None
+        score[query_ids[:, None] == ids[None, here]] = -np.inf
+        for number, start in enumerate(steps):
+            if pairs:
+                q, c = pairs
+                for dim in range(start, min(start + step, dims)):
+                    score += queries[q, dim] * columns[dim, c]
+                # A margin covers the rounding of the norms; scores are exact integers.
+                keep = score + left_q[number][q] * left_v[number][c] + 0.5 >= worst[q]
+                pairs, score = (q[keep], c[keep]), score[keep]
+                continue
+            score += queries[:, start:start + step] @ columns[start:start + step, here]
+            if number == len(steps) - 1 and score.shape[1] > k:
+                worst = np.maximum(worst, np.partition(score, -k, axis=1)[:, -k])
+            alive = score + np.outer(left_q[number], left_v[number][here]) + 0.5 >= worst[:, None]
+            # The block is compacted to single pairs once few of them are left.
+            if number == len(steps) - 1 or np.count_nonzero(alive) * 16 < alive.size:
+                q, c = np.nonzero(alive & (score > -np.inf))
+                pairs, score = (q, c + at), score[q, c]
+        q, c = pairs
         top = pd.concat([top, pd.DataFrame({"q": q, "c": c, "score": score})])
         order = np.lexsort((ids[top["c"]], -top["score"], top["q"]))
         top = top.iloc[order]
