@@ -81,7 +81,7 @@ def _features(batches):
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id",
-                       sample_rows: int = 2000, dims: int = 16, epochs: int = 5, rate: float = 2.0,
+                       sample_rows: int = 1200, dims: int = 16, epochs: int = 5, rate: float = 2.0,
                        seed: int = 7) -> LanguageModel | None:
     """Train on about ``sample_rows`` labelled rows, picked by a hash of their key.
 
