@@ -36,33 +36,17 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 def new_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
              null_safe: bool = False) -> DataFrame:
-    """Batch rows whose key is absent from ``existing`` (NOT EXISTS)."""
-    if not null_safe:
-        return batch.join(existing.select(*keys), list(keys), "left_anti")
-    ex = existing.select(*keys)
-    return batch.join(ex, null_safe_condition(batch, ex, keys), "left_anti")
-
-
-# Batches with at most this many rows have their keys broadcast to find the
-# stored keys they hit, so the stored table is scanned but never shuffled.
-SMALL_BATCH_ROWS = 1_000_000
-
+    """Batch rows whose key is absent from ``existing`` (NOT EXISTS).
 
-def new_rows_small_batch(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
-                         null_safe: bool = False) -> DataFrame:
-    """``new_rows`` for a batch of checked small size.
-
-    The batch's keys are broadcast and semi-joined with the stored keys,
-    giving the (at most batch-sized) set of keys already stored; the batch
-    is anti-joined with that set.  The large stored side is only scanned.
+    The stored keys are first cut to those of the batch, so a large table is
+    only scanned where adaptive execution finds the batch small enough to send.
     """
-    batch_keys = F.broadcast(batch.select(*keys).distinct())
-    ex = existing.select(*keys)
-    if null_safe:
-        hits = ex.join(batch_keys, null_safe_condition(ex, batch_keys, keys), "left_semi")
-        return batch.join(hits, null_safe_condition(batch, hits, keys), "left_anti")
-    hits = ex.join(batch_keys, list(keys), "left_semi")
-    return batch.join(hits, list(keys), "left_anti")
+    wanted, stored = batch.select(*keys).distinct(), existing.select(*keys)
+    if not null_safe:
+        hits = stored.join(wanted, list(keys), "left_semi")
+        return batch.join(hits, list(keys), "left_anti")
+    hits = stored.join(wanted, null_safe_condition(stored, wanted, keys), "left_semi")
+    return batch.join(hits, null_safe_condition(batch, hits, keys), "left_anti")
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,60 +75,43 @@ def insert_missing(spark: SparkSession, batch: DataFrame, target: str, keys: Seq
     the same batch again appends nothing.
     """
     if path_exists(spark, target):
-        existing = spark.read.parquet(target)
-        small = batch.limit(SMALL_BATCH_ROWS + 1).count() <= SMALL_BATCH_ROWS
-        if small:
-            batch = new_rows_small_batch(batch, existing, keys, null_safe)
-        else:
-            batch = new_rows(batch, existing, keys, null_safe)
+        batch = new_rows(batch, spark.read.parquet(target), keys, null_safe)
     batch.write.mode("append").parquet(target)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster file system, atomically."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(path)
-    fs = final.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    """Contents of a small text file, read through the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return line.strip() if line else None
+def _pointers(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version folders under ``root`` by the number of the empty file that names each."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    found = (n.removeprefix("current-").split("-", 1) for n in names if n.startswith("current-"))
+    return {int(number): version for number, version in found}
+
+
+def has_version(spark: SparkSession, root: str) -> bool:
+    return bool(_pointers(spark, root))
 
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and switch readers to it."""
+    """Write ``df`` as a new version under ``root`` and switch readers to it.
+
+    The switch is one new file of the next number; older ones stay, so a stop at
+    any point leaves readers with a whole version.
+    """
+    number = max(_pointers(spark, root), default=0) + 1
     version = f"v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{root}/{version}")
-    _write_text(spark, f"{root}/_CURRENT", version)
+    pointer = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/current-{number}-{version}")
+    pointer.getFileSystem(spark._jsc.hadoopConfiguration()).create(pointer, False).close()
     return f"{root}/{version}"
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The version of the table at ``root`` that readers currently see."""
-    version = _read_text(spark, f"{root}/_CURRENT")
-    if version is None:
+    pointers = _pointers(spark, root)
+    if not pointers:
         raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(f"{root}/{version}")
+    return spark.read.parquet(f"{root}/{pointers[max(pointers)]}")
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:

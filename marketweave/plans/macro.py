@@ -353,7 +353,7 @@ def observation_rejects(spark: SparkSession, base: str, target: str | None = Non
     """Macro observations whose date or value text is unusable, written apart."""
     rejects = observation_rejects_from(read_table(spark, base, "series_observations"))
     target = target or f"{run_dir(spark, 'observation_rejects')}/observation_rejects"
-    rejects.write.mode("append").parquet(target)
+    rejects.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

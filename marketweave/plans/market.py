@@ -215,7 +215,7 @@ def price_bar_rejects(spark: SparkSession, base: str, target: str | None = None)
     """Quarantine of landed rows that cannot be loaded, written apart."""
     rejects = bar_rejects(read_table(spark, base, "price_bars"))
     target = target or f"{run_dir(spark, 'price_rejects')}/price_bar_rejects"
-    rejects.write.mode("append").parquet(target)
+    rejects.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -262,7 +262,7 @@ def market_daily_load(spark: SparkSession, base: str, warehouse: str | None = No
     from marketweave.plans.news import append_news, clean_articles
     warehouse = warehouse or run_dir(spark, "warehouse")
     raw = read_table(spark, base, "price_bars")
-    bar_rejects(raw).write.mode("append").parquet(f"{warehouse}/rejects/price_bars")
+    bar_rejects(raw).write.mode("overwrite").parquet(f"{warehouse}/rejects/price_bars")
     stored = read_table(spark, base, "stored_bars")
     combined = load_bars(spark, stored, clean_bars(raw), f"{warehouse}/combined_stocks")
     gdp = gdp_table_from(gdp_alignment_from(load_typed(spark, base)))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from marketweave.functions.dates import date_prefix, iso_local_timestamp
 from marketweave.functions.text import has_visible_text
-from marketweave.operators.joins import bounded_broadcast
 from marketweave.operators.keyed import first_per_key, insert_missing
 from marketweave.runtime import run_stamp, run_time
 from marketweave.schemas import CLEAN_NEWS
@@ -111,7 +110,7 @@ def search_news_from(clean: DataFrame, companies: DataFrame, as_of: dt.date,
     start = F.date_sub(F.lit(as_of), days).cast("timestamp_ntz")
     end = F.date_add(F.lit(as_of), 1).cast("timestamp_ntz")
     recent = clean.where((F.col("published_at") >= start) & (F.col("published_at") < end))
-    j = recent.join(bounded_broadcast(names, 100_000), "ticker", "left")
+    j = recent.join(names, "ticker", "left")
     j = j.withColumn("company_name", F.coalesce(F.col("company_name"), F.col("ticker")))
     j = (j.withColumn("_text", F.lower(F.concat_ws("\n", "title", "description", "content")))
           .withColumn("_ticker_pat", whole_word_pattern(F.lower(F.col("ticker"))))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketweave.operators.joins import bounded_broadcast
 
 BAR = T.StructType([
     T.StructField("Date", T.StringType()),
@@ -68,8 +67,6 @@ def envelope_text(bars: DataFrame, news: DataFrame | None = None,
     sizes = bars.groupBy("pulled_at").agg(F.count(F.lit(1)).alias("_n"))
     parts = sizes.select(F.col("pulled_at").alias("_pull"),
                          F.ceil(F.col("_n") / F.lit(max_bars)).alias("_parts"))
-    # One row per pull: broadcast when the pull count is within the bound.
-    parts = bounded_broadcast(parts, 1_000_000)
     placed = (bars.join(parts, bars["pulled_at"].eqNullSafe(parts["_pull"]))
                   .withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.col("_parts"))))
     per_ticker = placed.groupBy("pulled_at", "_part", "ticker").agg(F.collect_list(bar).alias("bars"))
