@@ -36,9 +36,9 @@ def blended_score(macro: Column, sentiment: Column, technical: Column) -> Column
 
 
 def action(score: Column) -> Column:
-    """BUY when positive, SELL when negative, HOLD at zero or unknown."""
-    return (F.when(score > 0, F.lit("BUY"))
-             .when(score < 0, F.lit("SELL"))
+    """BUY when positive, SELL when negative, HOLD within 1e-9 of zero or unknown."""
+    return (F.when(score > 1e-9, F.lit("BUY"))
+             .when(score < -1e-9, F.lit("SELL"))
              .otherwise(F.lit("HOLD")))
 
 

@@ -16,7 +16,7 @@ from marketweave.functions.dates import strict_date
 from marketweave.functions.numeric import DECIMAL_TEXT, parse_decimal, round_half_even
 from marketweave.functions import signals as S
 from marketweave.operators import timeseries as ts
-from marketweave.operators.keyed import insert_missing
+from marketweave.operators.keyed import first_per_key, insert_missing
 from marketweave.session import run_dir
 from marketweave.sources.tables import read_table
 
@@ -61,8 +61,13 @@ def observation_rejects_from(obs: DataFrame) -> DataFrame:
                .select("series_id", "date", "value", "fetched_at", "reason"))
 
 
-def load_typed(spark: SparkSession, base: str) -> DataFrame:
-    return typed_observations(read_table(spark, base, "series_observations"))
+def load_typed(spark: SparkSession, base: str, table: str = "series_observations") -> DataFrame:
+    return typed_observations(read_table(spark, base, table))
+
+
+def load_economies(spark: SparkSession, base: str) -> DataFrame:
+    """Observations of whole economies, whose rate and GDP series share a code."""
+    return load_typed(spark, base, "economy_observations")
 
 
 # ------------------------------------------------------------ calendars
@@ -237,11 +242,15 @@ def with_gdp_momentum(panel: DataFrame, n: int = 20) -> DataFrame:
     return panel.withColumn("gdp_mom", ts.pct_change_rows("gdp_level", n, ["code"]))
 
 
-def default_code(typed: DataFrame) -> DataFrame:
-    """The smallest code that has a rate series (a one-row frame)."""
-    return (typed.where(F.col("series_id").startswith(RATE_PREFIX))
-                 .select(series_code(F.col("series_id")).alias("code"))
-                 .agg(F.min("code").alias("code")))
+def default_code(rows: DataFrame) -> DataFrame:
+    """The smallest code (a one-row frame)."""
+    return rows.agg(F.min("code").alias("code"))
+
+
+def daily_signals(signals: DataFrame) -> DataFrame:
+    """One row per ticker and date: the largest sentiment, then the largest technical signal."""
+    return first_per_key(signals, ["ticker", "date"], [F.col("sentiment_score").desc_nulls_last(),
+                                                       F.col("technical_signal").desc_nulls_last()])
 
 
 def market_signal_scores_from(signals: DataFrame, panel: DataFrame, zscores: DataFrame,
@@ -254,7 +263,7 @@ def market_signal_scores_from(signals: DataFrame, panel: DataFrame, zscores: Dat
     macro = (with_gdp_momentum(panel).join(code, "code", "left_semi")
              .join(zscores.select("code", "date", "high_rate_regime"), ["code", "date"], "left")
              .select("date", "ffr_momentum", "gdp_mom", "high_rate_regime"))
-    rows = signals.distinct().join(macro, "date", "left")
+    rows = daily_signals(signals).join(macro, "date", "left")
     m = S.macro_score(F.col("ffr_momentum"), F.col("gdp_mom"), F.col("high_rate_regime"))
     out = rows.select("ticker", "date", m.alias("macro"), "sentiment_score", "technical_signal")
     score = S.blended_score(F.col("macro"), F.col("sentiment_score"), F.col("technical_signal"))
@@ -262,11 +271,10 @@ def market_signal_scores_from(signals: DataFrame, panel: DataFrame, zscores: Dat
                       S.action(score).alias("signal"))
 
 
-def signal_rationale_from(zscores: DataFrame, panel: DataFrame, code: DataFrame) -> DataFrame:
-    """Confidence and rationale per date of one code's macro series."""
-    p = with_gdp_momentum(panel).join(code, "code", "left_semi")
-    z = zscores.join(code, "code", "left_semi")
-    j = z.join(p.select("code", "date", "ffr_momentum", "gdp_mom"), ["code", "date"], "inner")
+def signal_rationale_from(zscores: DataFrame, panel: DataFrame) -> DataFrame:
+    """Confidence and rationale per code and date of its macro series."""
+    p = with_gdp_momentum(panel)
+    j = zscores.join(p.select("code", "date", "ffr_momentum", "gdp_mom"), ["code", "date"], "inner")
     return j.select(
         "code", "date",
         S.confidence(F.col("rate_z"), F.col("gdp_z"), F.col("ffr_momentum"), F.col("gdp_mom")
@@ -407,25 +415,26 @@ def gdp_table(spark: SparkSession, base: str, target: str | None = None) -> Data
 
 
 def series_zscores(spark: SparkSession, base: str) -> DataFrame:
-    typed = load_typed(spark, base)
+    typed = load_economies(spark, base)
     return series_zscores_from(daily_series(typed), gdp_steps(typed))
 
 
 def macro_panel(spark: SparkSession, base: str) -> DataFrame:
-    return macro_panel_from(load_typed(spark, base))
+    return macro_panel_from(load_economies(spark, base))
 
 
 def market_signal_scores(spark: SparkSession, base: str) -> DataFrame:
-    typed = load_typed(spark, base)
+    typed = load_economies(spark, base)
     signals = read_table(spark, base, "signal_inputs")
     z = series_zscores_from(daily_series(typed), gdp_steps(typed))
-    return market_signal_scores_from(signals, macro_panel_from(typed), z, default_code(typed))
+    panel = macro_panel_from(typed)
+    return market_signal_scores_from(signals, panel, z, default_code(panel))
 
 
 def signal_rationale(spark: SparkSession, base: str) -> DataFrame:
-    typed = load_typed(spark, base)
+    typed = load_economies(spark, base)
     z = series_zscores_from(daily_series(typed), gdp_steps(typed))
-    return signal_rationale_from(z, macro_panel_from(typed), default_code(typed))
+    return signal_rationale_from(z, macro_panel_from(typed))
 
 
 def trading_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -435,17 +444,21 @@ def trading_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def macro_features(spark: SparkSession, base: str) -> DataFrame:
-    return macro_features_from(load_typed(spark, base), trading_calendar(spark, base))
+    return macro_features_from(load_economies(spark, base), trading_calendar(spark, base))
 
 
-def trading_recommendations(spark: SparkSession, base: str) -> DataFrame:
-    """BUY/SELL/HOLD with confidence and rationale per code, ticker and date.
+def trading_recommendations(spark: SparkSession, base: str, code: str | None = None) -> DataFrame:
+    """BUY/SELL/HOLD with confidence and rationale per ticker and date.
 
-    Macro features on the trading calendar are joined to each ticker's
-    sentiment and technical inputs by date.
+    The macro features of ``code`` (by default the smallest that has GDP) on the
+    trading calendar are joined to each ticker's sentiment and technical inputs.
     """
     feats = macro_features(spark, base)
-    signals = read_table(spark, base, "signal_inputs").distinct()
+    if code is None:
+        feats = feats.join(default_code(feats.where("gdp_level IS NOT NULL")), "code", "left_semi")
+    else:
+        feats = feats.where(F.col("code") == code)
+    signals = daily_signals(read_table(spark, base, "signal_inputs"))
     j = feats.join(signals, "date", "inner")
     m = S.macro_score(F.col("rate_momentum"), F.col("gdp_momentum"), F.col("high_rate_regime"))
     score = S.blended_score(m, F.col("sentiment_score"), F.col("technical_signal"))

@@ -4,7 +4,7 @@ WITH parsed AS (
          CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(trim(value) AS DOUBLE) END AS value,
          fetched_at
-  FROM series_observations
+  FROM economy_observations
   WHERE series_id IS NOT NULL
 ),
 typed AS (

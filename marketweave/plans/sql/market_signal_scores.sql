@@ -4,7 +4,7 @@ WITH parsed AS (
          CASE WHEN regexp_full_match(trim(value), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(trim(value) AS DOUBLE) END AS value,
          fetched_at
-  FROM series_observations
+  FROM economy_observations
   WHERE series_id IS NOT NULL
 ),
 typed AS (
@@ -88,8 +88,11 @@ gpanel AS (
   SELECT *, (gdp_level / nullif(lag(gdp_level, 20) OVER (PARTITION BY code ORDER BY date), 0) - 1) * 100 AS gdp_mom
   FROM panel
 ),
-the_code AS (SELECT min(split_part(series_id, '.', 2)) AS code FROM typed WHERE series_id LIKE 'IR.%'),
-sig AS (SELECT DISTINCT * FROM signal_inputs),
+the_code AS (SELECT min(code) AS code FROM panel),
+sig AS (
+  SELECT * FROM signal_inputs QUALIFY row_number() OVER (
+    PARTITION BY ticker, date ORDER BY sentiment_score DESC NULLS LAST, technical_signal DESC NULLS LAST) = 1
+),
 scored AS (
   SELECT s.ticker, s.date,
          0.4 * sign(p.ffr_momentum) + 0.4 * sign(p.gdp_mom) - 0.2 * z.high_rate_regime AS macro,
@@ -99,7 +102,7 @@ scored AS (
   LEFT JOIN (SELECT * FROM zscores WHERE code = (SELECT code FROM the_code)) z ON z.date = s.date
 )
 SELECT ticker, date, macro, 0.3 * macro + 0.3 * sentiment_score + 0.4 * technical_signal AS score,
-       CASE WHEN 0.3 * macro + 0.3 * sentiment_score + 0.4 * technical_signal > 0 THEN 'BUY'
-            WHEN 0.3 * macro + 0.3 * sentiment_score + 0.4 * technical_signal < 0 THEN 'SELL'
+       CASE WHEN 0.3 * macro + 0.3 * sentiment_score + 0.4 * technical_signal > 1e-9 THEN 'BUY'
+            WHEN 0.3 * macro + 0.3 * sentiment_score + 0.4 * technical_signal < -1e-9 THEN 'SELL'
             ELSE 'HOLD' END AS signal
 FROM scored

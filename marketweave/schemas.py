@@ -117,6 +117,7 @@ TABLES = {
     "stored_bars": STORED_BARS,
     "signal_inputs": SIGNAL_INPUTS,
     "series_observations": SERIES_OBSERVATIONS,
+    "economy_observations": SERIES_OBSERVATIONS,
     "news_articles": NEWS_ARTICLES,
     "fetched_pages": FETCHED_PAGES,
     "feed_entries": FEED_ENTRIES,

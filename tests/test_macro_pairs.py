@@ -42,8 +42,9 @@ def pair_dir(spark, scratch):
             if (y, m) != (2022, 7):
                 rows.append(("GDPR.AAA", f"{y}-{m:02d}-01", f"{level * 0.8:.3f}", RUN))
     base = os.path.join(scratch, "pairs")
-    spark.createDataFrame(rows, SERIES_OBSERVATIONS).write.mode("overwrite").parquet(
-        os.path.join(base, "series_observations.parquet"))
+    for table in ("series_observations", "economy_observations"):
+        spark.createDataFrame(rows, SERIES_OBSERVATIONS).write.mode("overwrite").parquet(
+            os.path.join(base, f"{table}.parquet"))
     sig = []
     for t in ("AB", "CD"):
         d = dt.date(2022, 6, 1)
@@ -82,3 +83,9 @@ def test_macro_features_and_recommendations_cover_the_calendar(spark, pair_dir):
     feats = macro_features_from(typed_observations(read_table(spark, pair_dir, "series_observations")), cal)
     assert feats.count() > 0
     assert feats.where("interest_rate is null or gdp_level is null").count() == 0
+
+
+def test_recommendations_are_scored_once_per_ticker_and_date(spark, sf_small):
+    got = macro.trading_recommendations(spark, sf_small)
+    assert got.where("score IS NOT NULL AND action != 'HOLD'").count() > 0
+    assert got.count() == got.select("ticker", "date").distinct().count()
