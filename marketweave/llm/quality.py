@@ -1,83 +1,77 @@
 """Text quality as perplexity under a Kneser-Ney model of trusted text.
 
-Characters are folded to 64 symbol classes and modelled by groups of four, so the
-model has a fixed largest size whatever the corpus.  Group counts are summed and
-joined shard by shard to the counts of their contexts and endings, which gives
-interpolated probabilities with modified Kneser-Ney discounts.  A document's
-perplexity is compared with a quantile of trusted documents in its language.
+Characters are taken as they are, in groups of four.  The groups of trusted texts
+are counted, and every group that any document holds gets an interpolated
+probability with modified Kneser-Ney discounts, by joins with the counts of its
+context and ending.  The documents' own groups, summed per document, then meet
+those probabilities shard by shard, so neither the counts nor the probabilities
+have to fit in one place.  A document's perplexity is compared with a quantile of
+trusted documents in its language.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from functools import cache
+import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketweave.llm.tables import as_text
 from marketweave.llm.text_codes import windows
 from marketweave.operators.shipping import ship_by_value
-from marketweave.session import materialize
-
-SYMBOLS, ORDER = 64, 4
-START = "\0\0\0"
-PUNCTUATION = ".,;:!?'\"-()/"
-
-
-def symbol_of(char: str) -> int:
-    """Class of a character: plain letters and common marks alone, the others in groups."""
-    kind = unicodedata.category(char)
-    if char == "\0":
-        return 0
-    if "a" <= char <= "z":
-        return ord(char) - 96
-    if kind == "Lu":
-        return 27
-    if kind == "Nd":
-        return 28
-    if char == "\n":
-        return 29
-    if char.isspace():
-        return 30
-    if char in PUNCTUATION:
-        return 31 + PUNCTUATION.index(char)
-    if kind[0] == "L":  # accented letters by their base, other scripts by their block
-        base = unicodedata.normalize("NFD", char)[0]
-        return 43 + (ord(base) - 97) % 13 if "a" <= base <= "z" else 56 + (ord(char) >> 7) % 4
-    return 60 + (kind[0] == "S") + 2 * (kind[0] == "P")
-
-
-@cache
-def symbol_table() -> np.ndarray:
-    return np.array([symbol_of(chr(c)) for c in range(0x10000)], dtype=np.uint8)
+from marketweave.session import materialize, task_count
+
+ORDER, UNIT_BITS = 4, 16
+START = "\0" * (ORDER - 1)
+WINDOW_CHARS = 2_000_000
+SHARD_GROUPS = 1_000_000
+
+
+def two_byte_units(text: str) -> str:
+    """The text with each character beyond 16 bits as its two surrogates, so that four units fill 64 bits."""
+    data = text.encode("utf-16-le")
+    if len(data) == 2 * len(text):
+        return text
+    return np.frombuffer(data, "<u2").astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
 
 def symbol_groups(texts: list[str]):
-    """Per window: the number of the ORDER symbols beginning at each place, and where they count."""
-    table = symbol_table()
-    for window in windows(texts, before=START):
-        symbol = table[np.minimum(window.codes, 0xFFFF)].astype(np.int32)
-        group = symbol
+    """Per window: the texts it has parts of, and the part and the four units that end at each place."""
+    for window in windows([two_byte_units(t) for t in texts], before=START, max_chars=WINDOW_CHARS):
+        unit = window.codes.astype(np.int64)
+        group = unit
         for ahead in range(1, ORDER):
-            group = group * SYMBOLS + np.r_[symbol[ahead:], symbol[:ahead]]
-        yield window, group, window.counted()
+            group = group << UNIT_BITS | np.r_[unit[ahead:], unit[:ahead]]
+        own = window.counted()
+        part = np.repeat(np.arange(len(window.start)), np.diff(np.r_[window.start, len(unit)]))
+        yield window.owner, part[own], group[own]
 
 
 def _count_groups(batches):
-    count = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
     for batch in batches:
-        for _, group, own in symbol_groups([as_text(t) for t in batch["text"]]):
-            np.add.at(count, group[own], 1)
-    group = np.flatnonzero(count)
-    yield pd.DataFrame({"gram": group, "n": count[group]})
+        for _, _, group in symbol_groups([as_text(t) for t in batch["text"]]):
+            gram, n = np.unique(group, return_counts=True)
+            yield pd.DataFrame({"gram": gram, "n": n})
+
+
+def _deflate(batches):
+    for batch in batches:
+        data = [zlib.compress(as_text(t).encode()) for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(data, pa.binary())], ["id", "data"])
+
+
+def _count_deflated(batches):
+    yield from _count_groups({"text": [zlib.decompress(d).decode() for d in batch["data"]]} for batch in batches)
 
 
 def discounts(grams: DataFrame) -> list[float]:
     """Modified Kneser-Ney discounts for counts of one, two, and three or more."""
-    seen = {r["n"]: r["k"] for r in grams.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
+    seen = {r["n"]: r["k"] for r in grams.where("n BETWEEN 1 AND 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
     n1, n2, n3, n4 = (seen.get(i, 0) for i in range(1, 5))
     if not (n1 and n2 and n3):
         return [0.5, 0.75, 0.9]
@@ -86,55 +80,125 @@ def discounts(grams: DataFrame) -> list[float]:
     return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(found)]
 
 
-def train_model(trusted: DataFrame, text_col: str = "text") -> np.ndarray | None:
-    """Negative log2 probability of the last symbol of every possible group, given the others.
+def group_chances(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame | None:
+    """``chance`` of the last unit of every group ``gram`` in ``docs``, given the units before it.
 
-    Lower orders count the distinct symbols before a group instead of its
-    occurrences.  None if there is no text.
+    Learned from the documents that ``trusted_ids`` names.  Lower orders count the
+    distinct units before a group instead of its occurrences.  None if there is no
+    trusted text.
     """
-    ship_by_value(__name__)
-    spark = trusted.sparkSession
-    counted = trusted.select(trusted[text_col].alias("text")).mapInPandas(_count_groups, "gram long, n long")
-    orders = {ORDER: materialize(spark, counted.groupBy("gram").agg(F.sum("n").alias("n")), "symbol-groups")}
+    spark, counts = docs.sparkSession, "gram long, n long"
+    kind = docs.schema["id"].dataType.simpleString()
+    # One kind of join at every size; the ids grow with the corpus, so none is broadcast.
+    trusted = docs.select("id", "text").mapInArrow(_deflate, f"id {kind}, data binary").hint("merge").join(
+        trusted_ids, "id", "left_semi").select("data").mapInPandas(_count_deflated, counts)
+    # Groups that no trusted text holds are in the table too, with a count of zero.
+    others = docs.select("text").mapInPandas(_count_groups, counts).select("gram", F.lit(0).cast("long").alias("n"))
+    orders = {ORDER: materialize(spark, trusted.unionByName(others).groupBy("gram").agg(F.sum("n").alias("n")),
+                                 "symbol-groups")}
+    if orders[ORDER].where("n > 0").isEmpty():
+        return None
+
+    def ending(order: int):
+        return F.col("gram").bitwiseAND(F.lit((1 << UNIT_BITS * order) - 1))
+
     for order in range(ORDER - 1, 0, -1):
-        ending = F.col("gram") % SYMBOLS ** order
-        orders[order] = orders[order + 1].groupBy(ending.alias("gram")).agg(F.count("*").alias("n"))
-    chance = np.full(1, 1 / SYMBOLS, dtype=np.float32)
+        orders[order] = orders[order + 1].groupBy(ending(order).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+    shorter = spark.createDataFrame([(0, 1 / orders[1].count())], "ending long, shorter double")
     for order in range(1, ORDER + 1):
         one, two, more = discounts(orders[order])
-        off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        grams = orders[order].select("gram", "n", off.alias("off"), F.floor(F.col("gram") / SYMBOLS).alias("context"))
+        off = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        grams = orders[order].select("gram", "n", off.alias("off"), ending(order - 1).alias("ending"),
+                                     F.shiftrightunsigned("gram", UNIT_BITS).alias("context"))
         contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("held_back"))
-        seen = grams.join(contexts, "context").select(
-            "gram", "context", ((F.col("n") - F.col("off")) / F.col("total")).alias("own"),
-            (F.col("held_back") / F.col("total")).alias("rest")).toPandas()
-        if seen.empty:
-            return None
         # What a context holds back goes to the shorter one; an unseen context holds back all.
-        rest = np.ones(SYMBOLS ** (order - 1), dtype=np.float32)
-        rest[seen["context"]] = seen["rest"]
-        chance = np.tile(chance, SYMBOLS)
-        chance.reshape(-1, SYMBOLS)[:] *= rest[:, None]
-        chance[seen["gram"]] += seen["own"].to_numpy(dtype=np.float32)
-    return -np.log2(chance, out=chance).astype(np.float16)
+        chance = F.when(F.col("total") == 0, F.col("shorter")).otherwise(
+            (F.col("n") - F.col("off") + F.col("held_back") * F.col("shorter")) / F.greatest("total", F.lit(1)))
+        found = materialize(spark, grams.join(contexts, "context").join(shorter, "ending").select(
+            "gram", chance.alias("chance")), "group-chances")
+        shorter = found.select(F.col("gram").alias("ending"), F.col("chance").alias("shorter"))
+    return found
 
 
-def surprise(docs: DataFrame, model: np.ndarray, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """``bits`` and ``chars`` of every whole text under the model."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second ones, and so on."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
-    def score(batches):
-        for batch in batches:
-            texts = [as_text(t) for t in batch["text"]]
-            bits = np.zeros(len(texts))
-            for window, group, own in symbol_groups(texts):
-                window.add_up(np.where(own, shared.value[group], 0), bits)
-            yield pd.DataFrame({"id": batch["id"], "lang": batch["lang"], "bits": bits, "chars": [len(t) for t in texts]})
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(docs[id_col].alias("id"), docs[lang_col].cast("string").alias("lang"),
-                       docs[text_col].alias("text"))
-    return rows.mapInPandas(score, f"id {kind}, lang string, bits double, chars long")
+def unpack(data: bytes, kind=np.int64) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+def _pack_chances(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("gram")
+    bits = -np.log2(rows["chance"].to_numpy()).astype(np.float32)
+    return pd.DataFrame({"shard": rows["shard"].iloc[:1], "grams": [pack(np.diff(rows["gram"].to_numpy(), prepend=0))],
+                         "bits": [pack(bits)]})
+
+
+def surprise(docs: DataFrame, chances: DataFrame) -> DataFrame:
+    """``id``, ``lang``, ``bits`` and ``chars`` of every whole text, given the chances of its groups.
+
+    Each window of documents is summed to the number of times each document holds
+    each group, and dealt by group to the shards of the chances.  A shard has as
+    many copies as it takes to occupy all tasks.
+    """
+    shards = chances.count() // SHARD_GROUPS * 2 + 1  # odd, so that every unit of a group counts
+    copies = max(1, task_count(docs.sparkSession) // shards)
+    model = (chances.withColumn("shard", F.pmod("gram", F.lit(shards)).cast("int")).groupBy("shard")
+             .applyInPandas(_pack_chances, "shard int, grams binary, bits binary")
+             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
+
+    def deal(batches):
+        task, row, number = TaskContext.get().partitionId(), TaskContext.get().partitionId() << 40, 0
+        for batch in batches:
+            for owner, part, group in symbol_groups([as_text(t) for t in batch["text"].to_pylist()]):
+                gram, place = np.unique(group, return_inverse=True)
+                pair, n = np.unique(place * len(owner) + part, return_counts=True)
+                shard = gram % shards
+                for own in np.unique(shard):
+                    held = shard == own
+                    place, part = np.divmod(pair, len(owner))
+                    at = held[place]
+                    pairs = (np.cumsum(held) - 1)[place[at]] * len(owner) + part[at]
+                    yield pa.RecordBatch.from_pydict({
+                        "shard": pa.array([own], pa.int32()), "copy": pa.array([(task * 7 + number) % copies], pa.int32()),
+                        "rows": [pack(row + owner)], "ids": one_list(batch["id"].take(pa.array(owner))),
+                        "langs": one_list(batch["lang"].take(pa.array(owner))),
+                        "grams": [pack(np.diff(gram[held], prepend=0))], "pairs": [pack(np.diff(pairs, prepend=0))],
+                        "n": [pack(n[at])]})
+                number += 1
+            row += batch.num_rows
+
+    def one_list(values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+    def rate(blocks: pa.Table, model: pa.Table) -> pa.Table:
+        found = []
+        if blocks.num_rows:
+            known, bits = np.cumsum(unpack(model["grams"][0].as_py())), unpack(model["bits"][0].as_py(), np.float32)
+        for block in blocks.to_batches(max_chunksize=1):
+            rows, grams, pairs, n = (unpack(block[c][0].as_py()) for c in ("rows", "grams", "pairs", "n"))
+            place, part = np.divmod(np.cumsum(pairs), len(rows))
+            cost = bits[np.searchsorted(known, np.cumsum(grams))]
+            found.append(pa.Table.from_arrays([
+                pa.array(rows), block["ids"].flatten(), block["langs"].flatten(),
+                pa.array(np.bincount(part, n * cost[place], len(rows))),
+                pa.array(np.bincount(part, n, len(rows)).astype(np.int64))], ["row", "id", "lang", "bits", "chars"]))
+        return pa.concat_tables(found) if found else empty
+
+    kind = docs.schema["id"].dataType.simpleString()
+    result = f"row long, id {kind}, lang string, bits double, chars long"
+    empty = to_arrow_schema(docs.sparkSession.createDataFrame([], result).schema).empty_table()
+    blocks = docs.mapInArrow(deal, f"shard int, copy int, rows binary, ids array<{kind}>, langs array<string>, "
+                                   "grams binary, pairs binary, n binary")
+    parts = blocks.groupBy("shard", "copy").cogroup(model.groupBy("shard", "copy")).applyInArrow(rate, result)
+    whole = parts.groupBy("row").agg(F.first("id").alias("id"), F.first("lang").alias("lang"),
+                                     F.sum("bits").alias("bits"), F.sum("chars").alias("chars")).drop("row")
+    blank = docs.where("coalesce(text, '') = ''").select(
+        "id", "lang", F.lit(0.0).alias("bits"), F.lit(0).cast("long").alias("chars"))
+    return whole.unionByName(blank)
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -155,14 +219,14 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
     spark = docs.sparkSession
     good = trusted_ids.select(trusted_ids[id_col].alias("id")).dropna().distinct()
     checks = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    text = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    # One kind of join at every size; the ids grow with the corpus, so none is broadcast.
-    model = train_model(text.hint("merge").join(good.where(~checks), "id", "left_semi"))
-    if model is None:
+    rows = docs.select(docs[id_col].alias("id"), docs[lang_col].cast("string").alias("lang"),
+                       docs[text_col].alias("text"))
+    chances = group_chances(rows, good.where(~checks))
+    if chances is None:
         nothing = F.lit(None).cast("double")
         return docs.select(docs[id_col], docs[lang_col].cast("string").alias("lang"), nothing.alias("perplexity"),
                            nothing.alias("threshold"), F.lit(True).alias("kept"))
-    scores = materialize(spark, surprise(docs, model, id_col, text_col, lang_col), "quality-scores")
+    scores = materialize(spark, surprise(rows, chances), "quality-scores")
     sample = materialize(spark, scores.join(good.where(checks), "id", "left_semi"), "quality-sample")
     mean = F.sum("bits") / F.sum("chars")
     overall = sample.agg(mean).first()[0] or 0.0

@@ -57,7 +57,7 @@ def windows(texts: list[str], before: str = "", behind: str = "", max_chars: int
 
 
 def _window(parts: list[str], owner: list[int], ahead: int) -> Window:
-    codes = np.frombuffer("".join(parts).encode("utf-32-le"), dtype="<u4")
+    codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     return Window(codes, np.array(owner), np.r_[0, np.cumsum([len(p) for p in parts])[:-1]], ahead)
 
 

@@ -142,6 +142,18 @@ def test_quality_keeps_good_documents_and_drops_noise(spark, sf_small):
     assert rated.count() == docs.count() and kept[1] > 0.95 and kept[0] < 0.3
 
 
+def test_quality_tells_text_from_random_letters_in_any_script(spark):
+    # Made-up Russian sentences, and the same with every letter replaced by a random one.
+    random = np.random.default_rng(2)
+    words = "мы пошли на рынок и купили свежий хлеб к ужину потом долго говорили о погоде новых книгах".split()
+    letters = [chr(c) for c in range(ord("а"), ord("я") + 1)]
+    good = [" ".join(random.choice(words, 60)) for _ in range(200)]
+    junk = ["".join(c if c == " " else str(random.choice(letters)) for c in text) for text in good[:40]]
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate(good + junk)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"]: r["kept"] for r in score_quality(docs, docs.where("doc_id < 200")).collect()}
+    assert sum(kept[i] for i in range(200)) > 180 and not any(kept[i] for i in range(200, 240))
+
+
 def test_toxicity_finds_insults_in_held_out_documents(spark):
     # Made-up sentences: every fourth holds an insult or an invented slur with changing endings.
     plain = "we went to the market and bought some bread for dinner number".split()
