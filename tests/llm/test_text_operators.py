@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from marketweave.llm import quality
 from marketweave.llm.components import connected_components
 from marketweave.llm.content_sort import content_groups, drop_copies
 from marketweave.llm.language import fit_language_model, identify_languages
@@ -154,6 +155,22 @@ def test_quality_tells_text_from_random_letters_in_any_script(spark):
     assert sum(kept[i] for i in range(200)) > 180 and not any(kept[i] for i in range(200, 240))
 
 
+def test_perplexity_joins_every_group_of_a_document_with_its_chance(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SHARD_GROUPS", 20)
+    monkeypatch.setattr(quality, "WINDOW_CHARS", 50)
+    texts = ["the cat sat on the mat " * 9, "a 😀 cat", None, "", "the cat sat", "the cat sat"]
+    docs = spark.createDataFrame([(None if i > 3 else i, None, t) for i, t in enumerate(texts)],
+                                 "id long, lang string, text string")
+    chances = quality.group_chances(docs, docs.where("id = 0").select("id"))
+    bits = {r["gram"]: -np.log2(r["chance"]) for r in chances.collect()}
+    want = []
+    for text in texts:
+        groups = [g for _, _, group in quality.symbol_groups([text or ""]) for g in group.tolist()]
+        want.append((len(groups), round(sum(bits[g] for g in groups), 2)))
+    got = [(r["chars"], round(r["bits"], 2)) for r in quality.surprise(docs, chances).collect()]
+    assert np.allclose(sorted(got), sorted(want), atol=0.02)
+
+
 def test_toxicity_finds_insults_in_held_out_documents(spark):
     # Made-up sentences: every fourth holds an insult or an invented slur with changing endings.
     plain = "we went to the market and bought some bread for dinner number".split()
