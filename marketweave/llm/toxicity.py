@@ -1,7 +1,9 @@
 """Toxicity scores from weak supervision.
 
-Many voters judge a bounded sample: word lists, lists of word beginnings that
-labelled examples show to be telling, and writing patterns.  A generative model
+Word beginnings are counted by label over all labelled texts, and those that toxic
+texts hold more often than chance allows are telling, however rare.  Many voters
+then judge a bounded sample: word lists, lists of telling beginnings, and writing
+patterns.  A generative model
 estimates how accurate each voter is and which ones repeat each other, and gives
 every sampled text a probability of being toxic.  A linear classifier learned
 from those probabilities then scores whole texts.
@@ -16,9 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.llm.tables import as_text
+from marketweave.llm.tables import as_text, text_slices
 from marketweave.llm.text_codes import letters, windows
 from marketweave.operators.shipping import ship_by_value
+from marketweave.session import materialize
 
 # General insults, by what they attack.
 INSULTS = {
@@ -71,6 +74,43 @@ def _examples(batches):
                                 "patterns": [patterns(text)]})
 
 
+def _count_beginnings(batches):
+    """Number of texts, and of toxic ones, that hold each bucket."""
+    every, toxic = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
+    for batch in batches:
+        texts, labels = [as_text(t) for t in batch["text"]], batch["label"].to_numpy() == 1
+        for first, last in text_slices(texts, 2_000_000):
+            pairs = [np.unique(owner.astype(np.int64) << BUCKET_BITS | bucket)
+                     for owner, buckets in beginnings(texts[first:last]) for bucket in buckets]
+            pairs = np.unique(np.concatenate([*pairs, np.array([], dtype=np.int64)]))
+            bucket = pairs & (1 << BUCKET_BITS) - 1
+            every += np.bincount(bucket, minlength=len(every))
+            toxic += np.bincount(bucket[labels[first:last][pairs >> BUCKET_BITS]], minlength=len(every))
+    held = np.flatnonzero(every)
+    yield pd.DataFrame({"bucket": held, "toxic": toxic[held], "n": every[held]})
+
+
+def telling_beginnings(examples: DataFrame, toxic_share: float, false_share: float = 0.05) -> np.ndarray:
+    """Buckets that mostly toxic ``examples`` hold, the surest first.
+
+    About ``false_share`` of them at most are there by accident: each is held to a
+    bound on its binomial tail that allows for the number of buckets tried.
+    """
+    counts = materialize(examples.sparkSession, examples.mapInPandas(
+        _count_beginnings, "bucket long, toxic long, n long").groupBy("bucket").agg(
+            F.sum("toxic").alias("toxic"), F.sum("n").alias("n")), "beginning-counts")
+    other = F.col("n") - F.col("toxic")
+    evidence = (F.col("toxic") * F.log(F.col("toxic") / F.col("n") / toxic_share)
+                + F.when(other > 0, other * F.log(other / F.col("n") / (1 - toxic_share))).otherwise(0))
+    found = counts.where("2 * toxic > n").select("bucket", evidence.alias("evidence"))
+    # Without at least this much evidence none passes, so few rows leave the cluster.
+    found = found.where(F.col("evidence") >= float(-np.log(false_share))).toPandas()
+    found = found.sort_values(["evidence", "bucket"], ascending=[False, True])
+    rank = np.arange(1, len(found) + 1)
+    passed = np.flatnonzero(found["evidence"] >= np.log(max(counts.count(), 1) / (false_share * rank)))
+    return found["bucket"].to_numpy(dtype=np.int64)[:passed[-1] + 1 if len(passed) else 0]
+
+
 def telling_lists(present: np.ndarray, toxic: np.ndarray, lists: int) -> np.ndarray:
     """Short lists of beginnings that toxic examples hold and others lack.
 
@@ -135,9 +175,11 @@ class ToxicityModel:
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        label_col: str = "toxic", sample_rows: int = 4000, lists: int = 4,
-                       least_excess: float = 4.0) -> ToxicityModel | None:
-    """Learn from about ``sample_rows`` labelled texts, picked by a hash of their id.
+                       own_weights: int = 2048) -> ToxicityModel | None:
+    """Learn the telling beginnings from all labelled texts, and their weights from a sample.
 
+    The sample has about ``sample_rows`` texts, picked by a hash of their id.  The
+    surest ``own_weights`` beginnings get a weight each, all others a common one.
     None if there is no toxic example or no other one.
     """
     ship_by_value(__name__)
@@ -150,54 +192,54 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     toxic = sample["label"].to_numpy() == 1
     if not 0 < toxic.sum() < len(toxic):
         return None
-    insults = {bucket for words in INSULTS.values() for bucket in word_buckets(words).tolist()}
-    inside, everywhere = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int32)
-    for buckets, counts in zip(sample["buckets"], toxic):
-        everywhere[buckets] += 1
-        inside[buckets] += counts
-    # Beginnings that toxic examples hold far more often than chance would have it.
-    chance = everywhere * toxic.mean()
-    excess = np.where(2 * inside > everywhere, (inside - chance) / np.sqrt(chance + 1), 0)
-    excess[list(insults)] += least_excess
-    column = np.sort(np.argsort(-excess, kind="stable")[:min(2048, int((excess >= least_excess).sum()))])
+    # One kind of join at every size; the labelled ids grow with the corpus.
+    labelled = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).hint("merge").join(known, "id")
+    share = known.agg(F.avg((F.col("label") == 1).cast("int"))).first()[0]
+    telling = telling_beginnings(labelled.select("text", F.col("label").cast("int").alias("label")), share)
+    insults = np.unique(np.concatenate([word_buckets(words) for words in INSULTS.values()]))
+    admitted, column = np.union1d(telling, insults), np.union1d(telling[:own_weights], insults)
     present = np.array([np.isin(column, b, assume_unique=True) for b in sample["buckets"]])
-    votes = []
+    held = np.array([np.isin(b, admitted, assume_unique=True).sum() for b in sample["buckets"]])
+    # Any telling beginning is a vote, so languages with few toxic examples have a voter besides their labels.
+    votes = [np.where(held > 0, 1, -1)]
     for words in INSULTS.values():
         votes.append(np.where(present[:, np.isin(column, word_buckets(words))].any(1), 1, -1))
     # Each half of the examples is judged by lists that the other half gave.
     half = np.arange(len(toxic)) % 2 == 0
     judged = np.zeros((len(toxic), lists), dtype=int)
-    used = np.isin(column, list(insults))
     for own in (half, ~half):
         chosen = telling_lists(present[~own], toxic[~own], lists)
-        used |= chosen >= 0
         for number in range(lists):
             judged[own, number] = np.where(present[own][:, chosen == number].any(1), 1, -1)
     # The given labels vote too; their errors are estimated like those of the others.
     given = np.where(toxic, 1, -1)
     votes = np.column_stack([given, *votes, judged, np.where(np.array(sample["patterns"].tolist()), 1, 0)])
     chance, _ = estimate_labels(votes, start=np.where(toxic, 0.9, 0.05))
-    weight, offset = _fit_linear(present[:, used].astype(np.float32), chance)
+    weight, common, offset = _fit_linear(present.astype(np.float32), held, chance)
     table = np.zeros(1 << BUCKET_BITS)
-    table[column[used]] = weight
+    table[admitted] = common
+    table[column] += weight
     return ToxicityModel(table, offset)
 
 
-def _fit_linear(present: np.ndarray, chance: np.ndarray, rounds: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def _fit_linear(present: np.ndarray, number: np.ndarray, chance: np.ndarray, rounds: int = 400,
+                penalty: float = 1e-4) -> tuple[np.ndarray, float, float]:
     """Logistic regression on probabilities, by gradient steps with momentum.
 
-    The number of beginnings present is a column too, so those that are rare in
-    the sample share what is learned from all.
+    The ``number`` of telling beginnings is a column too, so those that are rare in
+    the sample, or not in it, share what is learned from all.  Returns the own
+    weights, the common one and the offset.
     """
-    present = np.column_stack([present, present.sum(1)])
+    present = np.column_stack([present, number.astype(np.float32)])
     weight, offset = np.zeros(present.shape[1]), float(np.log(chance.mean() / (1 - chance.mean())))
     speed, drift = np.zeros_like(weight), 0.0
+    step = 1 / max(1.0, float((present ** 2).sum(1).mean()) / 4)  # longer ones would overshoot
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-(present @ weight + offset))) - chance
-        speed = 0.9 * speed - 1.0 * (error @ present / len(chance) + penalty * weight)
-        drift = 0.9 * drift - 1.0 * error.mean()
+        speed = 0.9 * speed - step * (error @ present / len(chance) + penalty * weight)
+        drift = 0.9 * drift - error.mean()
         weight, offset = weight + speed, offset + drift
-    return weight[:-1] + weight[-1], offset
+    return weight[:-1], float(weight[-1]), offset
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text",

@@ -184,6 +184,21 @@ def test_toxicity_finds_insults_in_held_out_documents(spark):
     assert all(got[i] == toxic for i, _, toxic in rows if i >= 300)
 
 
+def test_toxicity_learns_insults_of_a_rare_language(spark):
+    # Made-up sentences and slurs: one toxic text in a hundred is in the second language.
+    random = np.random.default_rng(4)
+    first, second = "we went to the market and bought bread".split(), "wir gingen gestern zum markt und kauften brot".split()
+    rows = []
+    for i in range(8000):
+        rare, toxic = i % 100 < 4, i % 4 == 0
+        bad = ("krumpfel" if rare else "zorglak") if toxic else ("freund" if rare else "friend")
+        rows.append((i, " ".join([*random.permutation(second if rare else first), bad]), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity_model(docs, docs.where("doc_id < 6000"))
+    got = {r["doc_id"]: r["predicted"] for r in score_toxicity(docs, model).collect()}
+    assert all(got[i] == toxic for i, _, toxic in rows if i >= 6000)
+
+
 def test_odd_and_empty_tables_have_defined_results(odd_docs, no_docs):
     labels = odd_docs.select("doc_id", F.lit(1).alias("toxic"))
     assert fit_toxicity_model(odd_docs, labels) is None and fit_language_model(no_docs) is None
