@@ -76,6 +76,17 @@ def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "min") -> DataFrame:
-    """The documents without exact copies: one row of each group stays, all columns kept."""
-    dropped = content_groups(docs, id_col, text_col, keep).where("NOT kept").select(F.col(id_col).alias("__dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("__dropped")), "left_anti")
+    """The documents without exact copies: one row of each group stays, all columns kept.
+
+    Rows with an id stay before those without; ids may repeat.
+    """
+    # Ids may be null or repeat, so each row gets a key of its own, which only a written table keeps.
+    keyed = materialize(docs.sparkSession, docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    copies = (content_groups(keyed, "__row", text_col).where("group_size > 1").select("__row", "text_sha256")
+              .join(keyed.select("__row", keyed[id_col].alias("id")), "__row"))
+    if keep == "max":
+        stays = F.max_by("__row", F.struct(F.col("id").isNotNull(), "id", "__row"))
+    else:
+        stays = F.min_by("__row", F.struct(F.col("id").isNull(), "id", "__row"))
+    dropped = copies.select("__row").join(copies.groupBy("text_sha256").agg(stays.alias("__row")), "__row", "left_anti")
+    return keyed.join(dropped, "__row", "left_anti").select(*docs.columns)

@@ -81,6 +81,12 @@ def test_equal_texts_form_groups(odd_docs, keep, pick):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(d for d, w in want.items() if w[2])
 
 
+def test_copies_are_dropped_by_row_where_ids_are_null_or_repeat(spark):
+    rows = [(1, "a"), (None, "A"), (None, "b"), (2, "c"), (2, "a"), (3, "d"), (3, "d")]
+    left = drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, "b"), (1, "a"), (2, "c"), (3, "d")]
+
+
 def test_fingerprint_counts_every_shingle():
     words = "a b c d e a b c d e".split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(7)]
