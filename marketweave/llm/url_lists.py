@@ -46,8 +46,8 @@ def listed_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
 
     Returns the id, ``host``, ``fetched_at``, ``listed``, and of the longest listed
     domain ``domain``, ``valid_from`` and ``valid_to``.  Captures without a host or
-    time are not listed.  Rows that repeat id, host and time give one row, also
-    where the id is null.  Other columns are left out.
+    time are not listed.  Every capture gives a row, also if its id is null or
+    repeats.  Other columns are left out.
     """
     rows = captures.select(captures[id_col].alias("id"), host_of(captures[url_col]).alias("host"),
                            captures[time_col].alias("fetched_at"))
@@ -58,9 +58,9 @@ def listed_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
              .withColumnRenamed("host", "listed_host"))
     active = ((F.col("host") == F.col("listed_host")) & (F.col("fetched_at") >= F.col("valid_from"))
               & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
-    found = rows.join(spans, active, "left")
+    found = rows.select("host", "fetched_at").distinct().join(spans, active)
     best = F.max_by(F.struct("domain", "valid_from", "valid_to"), F.length("domain"))
     # Domains of one host that hold at once differ in length, so the choice has no ties.
-    one = found.groupBy("id", "host", "fetched_at").agg(best.alias("entry"))
-    return one.select(F.col("id").alias(id_col), "host", "fetched_at", F.col("entry").isNotNull().alias("listed"),
+    entries = found.groupBy("host", "fetched_at").agg(best.alias("entry"))
+    return rows.join(entries, ["host", "fetched_at"], "left").select(F.col("id").alias(id_col), "host", "fetched_at", F.col("entry").isNotNull().alias("listed"),
                       "entry.domain", "entry.valid_from", "entry.valid_to")

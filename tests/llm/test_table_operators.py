@@ -71,4 +71,7 @@ def test_captures_meet_the_entries_of_their_time(spark):
         "page_id long, url string, fetched_at timestamp_ntz").withColumn("domain", F.lit("clash"))
     got = {r["page_id"]: r["domain"] for r in listed_captures(captures, entries).collect()}
     assert got == {1: None, 2: "bad.example", 3: None, 4: "sub.bad.example", 5: None, 6: None, 7: None, 8: "bad.example"}
+    repeated = captures.where("page_id = 2").withColumn("page_id", F.lit(None).cast("long"))
+    repeated = repeated.union(repeated.withColumn("url", F.lit("http://bad.example/other")))
+    assert [r["listed"] for r in listed_captures(repeated, entries).collect()] == [True, True]
     assert listed_captures(captures, entries.where("false")).where("listed").count() == 0
