@@ -5,8 +5,8 @@ are counted, and every group that any document holds gets an interpolated
 probability with modified Kneser-Ney discounts, by joins with the counts of its
 context and ending.  The documents' own groups, summed per document, then meet
 those probabilities shard by shard, so neither the counts nor the probabilities
-have to fit in one place.  A document's perplexity is compared with a quantile of
-trusted documents in its language.
+have to fit in one place.  A document's perplexity is compared with the usual range
+of trusted documents in its language.
 """
 
 from __future__ import annotations
@@ -202,12 +202,14 @@ def surprise(docs: DataFrame, chances: DataFrame) -> DataFrame:
 
 
 def score_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", quantile: float = 0.998, typical_chars: int = 200) -> DataFrame:
+                  lang_col: str = "lang", spread: float = 3.5, typical_chars: int = 200) -> DataFrame:
     """Perplexity of every whole text, and whether it is low enough to keep.
 
     ``trusted_ids`` names documents known to be good in its column ``id_col``.
-    Four fifths of them train the model; the rest set each language's threshold,
-    the given quantile of their perplexity.  Short texts vary more, so each
+    Four fifths of them train the model; the rest set each language's threshold:
+    the median of their log perplexity and ``spread`` times its interquartile range,
+    which a single odd text does not move.  With fewer than eight such texts the
+    range is that of all languages.  Short texts vary more, so each
     counts with ``typical_chars`` further characters of its language's mean.
     Returns the id, ``lang``, ``perplexity`` per character, ``threshold`` and
     ``kept``.  A language without trusted texts, or null, takes the threshold of
@@ -238,9 +240,17 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id
         return rows.join(means, "lang", "left").withColumn(
             "perplexity", F.pow(F.lit(2.0), bits / (F.col("chars") + typical_chars)))
 
-    level = F.percentile_approx("perplexity", quantile, 10_000)
-    limits = F.broadcast(rated(sample).groupBy("lang").agg(level.alias("own")).dropna())
-    limit = F.coalesce("own", F.lit(rated(sample).agg(level).first()[0]).cast("double"))
+    quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.5, 0.75], 10_000)
+    low, middle, high = rated(sample).agg(quartiles).first()[0] or (None,) * 3
+    common = F.lit(None if low is None else high - low).cast("double")
+
+    def limit_of(center, width):
+        return F.exp(center + spread * F.greatest(width, F.lit(0.01)))
+
+    width = F.when(F.col("texts") >= 8, F.col("q")[2] - F.col("q")[0]).otherwise(common)
+    limits = F.broadcast(rated(sample).groupBy("lang").agg(quartiles.alias("q"), F.count("*").alias("texts"))
+                         .select("lang", limit_of(F.col("q")[1], width).alias("own")).dropna())
+    limit = F.coalesce("own", F.when(common.isNotNull(), limit_of(F.lit(middle).cast("double"), common)))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return (rated(scores).join(limits, "lang", "left").withColumn("threshold", limit)
             .select(F.col("id").alias(id_col), "lang", "perplexity", "threshold", kept.alias("kept")))

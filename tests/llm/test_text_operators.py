@@ -159,6 +159,10 @@ def test_quality_tells_text_from_random_letters_in_any_script(spark):
     docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate(good + junk)], "doc_id long, text string, lang string")
     kept = {r["doc_id"]: r["kept"] for r in score_quality(docs, docs.where("doc_id < 200")).collect()}
     assert sum(kept[i] for i in range(200)) > 180 and not any(kept[i] for i in range(200, 240))
+    # One random text among the trusted ones that set the threshold does not let the others stay.
+    wrong = docs.where("doc_id >= 200 AND pmod(xxhash64(doc_id), 5) = 0").limit(1)
+    kept = score_quality(docs, docs.where("doc_id < 200").union(wrong)).where("kept AND doc_id >= 200")
+    assert kept.count() == 0
 
 
 def test_perplexity_joins_every_group_of_a_document_with_its_chance(spark, monkeypatch):
