@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketweave.llm.byte_bpe import count_tokens
 from marketweave.llm.content_sort import content_groups
 from marketweave.llm.language import fit_language_model, identify_languages
 from marketweave.llm.packing import pack_documents
+from marketweave.llm.phrases import mine_phrases
 from marketweave.llm.quality import score_quality
 from marketweave.llm.simhash import near_duplicate_groups
 from marketweave.llm.tables import read_corpus_table
+from marketweave.llm.token_links import link_tokens
 from marketweave.llm.toxicity import fit_toxicity_model, score_toxicity
 from marketweave.llm.vector_search import exact_top_k
 from marketweave.llm.warc import archive_pages, read_members, record_page
@@ -76,3 +79,19 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     docs = read_corpus_table(spark, base, "documents")
     model = fit_toxicity_model(docs, read_corpus_table(spark, base, "labels").where(_fold(3) != 1))
     return score_toxicity(docs, model).withColumn("held_out", _fold(3) == 1)
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    counts = count_tokens(read_corpus_table(spark, base, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def linked_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return link_tokens(read_corpus_table(spark, base, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_corpus_table(spark, base, "documents"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +31,9 @@ def text_slices(texts: list[str], max_chars: int) -> Iterator[tuple[int, int]]:
         size += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+def filled_batch(schema: pa.Schema, rows: int, columns: dict) -> pa.RecordBatch:
+    """A batch of ``rows`` rows with these columns; the schema's other columns are null."""
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns
+                                       else pa.nulls(rows, f.type) for f in schema], schema=schema)
