@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ UPPER = bytes(range(ord("A"), ord("Z") + 1))
 STOPS = b",;:!?\n\v\f\r"
 FOLD = bytes.maketrans(UPPER + STOPS, UPPER.lower() + b"." * len(STOPS))
 SHARD_WORDS = 2_000_000
+# Intervals of a shard for one part: its words, or pairs of phrases; numbers as 64-bit integers.
+BLOCK_COLUMNS = ("shard long, part long, words array<string>, first binary, last binary, start binary, n binary")
+BLOCKS = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("words", pa.list_(pa.string())),
+                    *[(c, pa.binary()) for c in ("first", "last", "start", "n")]])
+NAMED_COLUMNS = ("phrase_id long, total long, word string, first long, last long, "
+                 "shard long, start binary, n binary, ids binary")
 
 
 def split_words(text: str) -> list[bytes]:
@@ -61,24 +68,26 @@ def suffix_order(words: np.ndarray) -> np.ndarray:
 
 
 def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """A written table with each shard's index, and the interval of each word in it.
+    """A written table with the index of each shard of about ``shard_words`` words.
 
-    A row holds either ``bwt``, the word before each place in suffix order, or the
-    rows ``start`` to ``start + n`` that begin with ``word``.
+    ``bwt`` is the word before each place in suffix order, ``words`` names the word
+    ids behind their language, and ``counts`` counts them; ``totals`` are those of the
+    languages.
     """
-    columns = "shard long, bwt binary, lang string, word string, start long, n long"
-    schema = to_arrow_schema(docs.sparkSession.createDataFrame([], columns).schema)
+    columns = "shard long, bwt binary, words array<string>, counts binary, langs array<string>, totals array<long>"
 
-    def shard_rows(number: int, texts: list[list[int]], numbers: dict):
+    def shard_row(number: int, texts: list[list[int]], numbers: dict) -> pa.RecordBatch:
         words = np.concatenate([np.array(t, dtype=np.int64) for t in texts])
-        n = np.bincount(words)
-        start = np.cumsum(n) - n
-        yield filled_batch(schema, 1, {"shard": [number], "bwt": [pack(words[suffix_order(words) - 1].astype(np.int32))]})
+        counts = np.bincount(words)
+        names = [""] * len(counts)
         for lang, ids in numbers.items():
-            own = np.fromiter(ids.values(), dtype=np.int64, count=len(ids))[1:]
-            yield filled_batch(schema, len(own), {
-                "shard": np.full(len(own), number), "lang": [lang] * len(own), "word": [w.decode() for w in ids][1:],
-                "start": start[own], "n": n[own]})
+            for word, at in ids.items():
+                names[at] = f"{lang} {word.decode()}"
+        bwt = words[suffix_order(words) - 1].astype(np.int32)
+        return pa.RecordBatch.from_pydict({"shard": [number], "bwt": [pack(bwt)], "words": [names],
+                                           "counts": [pack(counts)], "langs": [list(numbers)],
+                                           "totals": [[int(counts[list(ids.values())[1:]].sum())
+                                                       for ids in numbers.values()]]})
 
     def index(batches):
         number = TaskContext.get().partitionId() << 32
@@ -91,27 +100,106 @@ def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
                 texts.append([*map(numbers[lang].__getitem__, split_words(as_text(text))), 0])
                 size += len(texts[-1])
                 if size >= shard_words:
-                    yield from shard_rows(number, texts, numbers)
+                    yield shard_row(number, texts, numbers)
                     texts, size, number = [], 0, number + 1
         if size:
-            yield from shard_rows(number, texts, numbers)
+            yield shard_row(number, texts, numbers)
 
     return materialize(docs.sparkSession, docs.select("lang", "text").mapInArrow(index, columns), "phrase-index")
 
 
-def _grow(shard: pa.Table, phrases: pa.Table) -> pa.Table:
-    """Split the intervals of phrases by the next word; a phrase grows into another frequent one."""
-    before = unpack(shard["bwt"][0].as_py(), np.int32) if shard.num_rows else np.zeros(0, dtype=np.int32)
-    start, n, phrase = (phrases[c].to_numpy() for c in ("start", "n", "phrase_id"))
-    own = np.full(len(before), -1)
-    own[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(phrase, n)
-    # The rows that a word precedes are, in order, what follows the rows that begin with it.
-    following = own[np.argsort(before, kind="stable")]
-    rows = np.flatnonzero((own >= 0) & (following >= 0))
-    first, last = own[rows], following[rows]
-    new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(last, prepend=-1) != 0))
-    return pa.table({"shard": np.full(len(new), shard["number"][0].as_py() if len(new) else 0), "start": rows[new],
-                     "n": np.diff(new, append=len(rows)), "first": first[new], "last": last[new]})
+def _deal(shard: int, part: np.ndarray, columns: dict) -> pa.RecordBatch:
+    """Intervals of a shard in one row for each part that adds them up."""
+    order = np.argsort(part, kind="stable")
+    own, begin = np.unique(part[order], return_index=True)
+    bounds = list(zip(begin.tolist(), [*begin[1:].tolist(), len(part)]))
+    cut = {}
+    for name, values in columns.items():
+        values = values.take(pa.array(order)) if name == "words" else values[order]
+        cut[name] = [values[i:j] if name == "words" else values[i:j].tobytes() for i, j in bounds]
+    return filled_batch(BLOCKS, len(own), {"shard": np.full(len(own), shard), "part": own} | cut)
+
+
+def deal_words(index: DataFrame, parts: int) -> DataFrame:
+    """Each shard's words with their intervals, dealt to parts."""
+    def deal(batches):
+        for batch in batches:
+            for shard, words, counts in zip(batch["shard"].to_pylist(), batch["words"], batch["counts"].to_pylist()):
+                n = unpack(counts)
+                part = np.fromiter((crc32(w.encode()) for w in words.values.to_pylist()), np.int64, len(n)) % parts
+                columns = {"words": words.values[1:], "start": (np.cumsum(n) - n)[1:], "n": n[1:]}
+                yield _deal(shard, part[1:], columns)
+
+    return index.select("shard", "words", "counts").mapInArrow(deal, BLOCK_COLUMNS)
+
+
+def grow_phrases(index: DataFrame, places: DataFrame, parts: int) -> DataFrame:
+    """Split the intervals of frequent phrases by the next word, and deal them to parts.
+
+    Only phrases whose beginning and ending are both frequent are followed.
+    """
+    def grow(shard: pa.Table, phrases: pa.Table) -> pa.Table:
+        if not shard.num_rows or not phrases.num_rows:
+            return BLOCKS.empty_table()
+        before = unpack(shard["bwt"][0].as_py(), np.int32)
+        start, n, phrase = (np.frombuffer(b"".join(phrases[c].to_pylist()), np.int64) for c in ("start", "n", "ids"))
+        own = np.full(len(before), -1)
+        own[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(phrase, n)
+        # The rows that a word precedes are, in order, what follows the rows that begin with it.
+        following = own[np.argsort(before, kind="stable")]
+        rows = np.flatnonzero((own >= 0) & (following >= 0))
+        first, last = own[rows], following[rows]
+        new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(last, prepend=-1) != 0))
+        first, last = first[new], last[new]
+        part = (first * 1_000_003 + last) % 2_147_483_647 % parts
+        return pa.Table.from_batches([_deal(shard["number"][0].as_py(), part, {
+            "first": first, "last": last, "start": rows[new], "n": np.diff(new, append=len(rows))})])
+
+    shards = index.select(F.col("shard").alias("number"), "bwt")
+    return shards.groupBy("number").cogroup(places.groupBy("shard")).applyInArrow(grow, BLOCK_COLUMNS)
+
+
+def name_phrases(blocks: DataFrame, least: int) -> DataFrame:
+    """Add the intervals of all shards up and number the phrases with at least ``least`` occurrences.
+
+    The written table has a row for each phrase, and rows that tell each shard which of
+    its intervals hold which phrase.
+    """
+    schema = to_arrow_schema(blocks.sparkSession.createDataFrame([], NAMED_COLUMNS).schema)
+
+    def name(blocks: pa.Table) -> pa.Table:
+        def joined(column):
+            return np.frombuffer(b"".join(blocks[column].to_pylist()), np.int64)
+
+        n, start, part = joined("n"), joined("start"), blocks["part"][0].as_py()
+        if blocks["words"].null_count:
+            first, last = joined("first"), joined("last")
+            order = np.lexsort((last, first))
+            new = (np.diff(first[order], prepend=-1) != 0) | (np.diff(last[order], prepend=-1) != 0)
+            at = np.empty(len(n), dtype=np.int64)
+            at[order] = np.cumsum(new) - 1
+            keys = {"first": first[order][new], "last": last[order][new]}
+        else:
+            words = pa.chunked_array([w.values for w in blocks["words"]]).combine_chunks().dictionary_encode()
+            at, keys = words.indices.to_numpy().astype(np.int64), {"word": words.dictionary}
+        total = np.zeros(int(at.max(initial=-1)) + 1, dtype=np.int64)
+        np.add.at(total, at, n)
+        frequent = np.flatnonzero(total >= least)
+        ids = np.full(len(total), -1)
+        ids[frequent] = (part << 40) + np.arange(len(frequent))
+        phrases = {"phrase_id": ids[frequent], "total": total[frequent]} | {
+            k: v.take(pa.array(frequent)) if k == "word" else v[frequent] for k, v in keys.items()}
+        rows, end = {"shard": blocks["shard"].combine_chunks(), "start": [], "n": [], "ids": []}, 0
+        for size in blocks["n"].to_pylist():
+            begin, end = end, end + len(size) // 8
+            held = np.flatnonzero(ids[at[begin:end]] >= 0) + begin
+            for column, values in (("start", start), ("n", n)):
+                rows[column].append(values[held].tobytes())
+            rows["ids"].append(ids[at[held]].tobytes())
+        return pa.Table.from_batches([filled_batch(schema, len(frequent), phrases),
+                                      filled_batch(schema, blocks.num_rows, rows)])
+
+    return materialize(blocks.sparkSession, blocks.groupBy("part").applyInArrow(name, NAMED_COLUMNS), "phrases")
 
 
 def frequent_phrases(index: DataFrame, longest: int, least: int) -> list[DataFrame]:
@@ -120,26 +208,25 @@ def frequent_phrases(index: DataFrame, longest: int, least: int) -> list[DataFra
     ``first`` and ``last`` are the phrases without the last and the first word.
     ``heads`` and ``tails`` count the phrase's beginnings and endings of each length.
     """
-    spark, grown = index.sparkSession, []
-    places = index.where("bwt IS NULL").drop("bwt")
-    shards = index.where("bwt IS NOT NULL").select(F.col("shard").alias("number"), "bwt")
+    # A part then adds up what two shards hold, however many there are.
+    parts, grown, places = index.count() // 2 + 1, [], None
     for length in range(1, longest + 1):
-        key = ["lang", "word"] if length == 1 else ["first", "last"]
-        counted = places.groupBy(*key).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        blocks = deal_words(index, parts) if length == 1 else grow_phrases(index, places, parts)
+        named = name_phrases(blocks, least)
+        places = named.where("shard IS NOT NULL").select("shard", "start", "n", "ids")
+        phrases = named.where("shard IS NULL").select("phrase_id", "word", "first", "last", F.col("total").alias("n"))
         if length == 1:
-            named = counted.select("*", F.col("word").alias("phrase"), F.array("n").alias("heads"),
-                                   F.array("n").alias("tails"))
+            lang, word = (F.regexp_extract("word", "(?s)^(.*) ([^ ]*)$", group) for group in (1, 2))
+            phrases = phrases.select("phrase_id", "n", lang.alias("lang"), word.alias("word"), word.alias("phrase"),
+                                     F.array("n").alias("heads"), F.array("n").alias("tails"))
         else:
             first = grown[-1].select(F.col("phrase_id").alias("first"), "lang", "phrase", "heads")
-            last = grown[-1].select(F.col("phrase_id").alias("last"), "word", "tails")
-            named = counted.join(first, "first").join(last, "last").select(
-                *key, "n", "lang", "word", F.concat_ws(" ", "phrase", "word").alias("phrase"),
+            last = grown[-1].select(F.col("phrase_id").alias("last"), F.col("word").alias("next"), "tails")
+            phrases = phrases.drop("word").join(first, "first").join(last, "last").select(
+                "phrase_id", "first", "last", "n", "lang", F.col("next").alias("word"),
+                F.concat_ws(" ", "phrase", "next").alias("phrase"),
                 F.concat("heads", F.array("n")).alias("heads"), F.concat("tails", F.array("n")).alias("tails"))
-        grown.append(materialize(spark, named.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases"))
-        if length < longest:
-            frequent = places.join(grown[-1].select(*key, "phrase_id"), key).select("shard", "start", "n", "phrase_id")
-            places = materialize(spark, shards.groupBy("number").cogroup(frequent.groupBy("shard")).applyInArrow(
-                _grow, "shard long, start long, n long, first long, last long"), "phrase-places")
+        grown.append(materialize(index.sparkSession, phrases, "frequent-phrases"))
     return grown
 
 
@@ -179,7 +266,8 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     ship_by_value(__name__)
     lang = F.coalesce(docs[lang_col].cast("string"), F.lit("und"))
     index = index_shards(docs.select(lang.alias("lang"), docs[text_col].alias("text")))
-    words = index.where("bwt IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+    words = index.select(F.inline(F.arrays_zip("langs", "totals"))).groupBy(F.col("langs").alias("lang")).agg(
+        F.sum("totals").alias("n"))
     grown = frequent_phrases(index, longest, least)
     rated = None
     for length in range(2, longest + 1):

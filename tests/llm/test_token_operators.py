@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketweave.llm.byte_bpe import ByteBpe, count_tokens, default_vocabulary, text_parts
 from marketweave.llm.phrases import index_shards, mine_phrases, suffix_order
+from marketweave.llm.quality import unpack
 from marketweave.llm.queries import frequent_phrases, linked_tokens, token_counts
 from marketweave.llm.token_links import link_tokens
 
@@ -156,9 +157,11 @@ def test_phrases_equal_plain_counts(spark, least, covered, top):
 def test_small_shards_hold_every_word_once(spark):
     docs = spark.createDataFrame([("en", "one two one. two"), ("de", "one"), ("en", "two two")], "lang string, text string")
     index = index_shards(docs.coalesce(1), shard_words=4)
-    assert index.where("bwt IS NOT NULL").count() == 2
-    words = index.where("bwt IS NULL").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    assert {tuple(r) for r in words.collect()} == {("en", "one", 2), ("en", "two", 4), ("de", "one", 1)}
+    found = Counter()
+    for r in index.collect():
+        found.update(dict(zip(r["words"][1:], unpack(r["counts"])[1:].tolist())))
+        assert sum(r["totals"]) == sum(unpack(r["counts"])[1:])
+    assert index.count() == 2 and found == {"en one": 2, "en two": 4, "de one": 1}
 
 
 def test_empty_tables_give_no_rows(no_docs):
