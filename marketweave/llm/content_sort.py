@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.llm.tables import as_text
+from marketweave.llm.tables import ROW_KEY, as_text, first_rows, with_row_key
 from marketweave.operators.shipping import ship_by_value
 from marketweave.session import materialize, task_count
 
@@ -80,13 +80,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Rows with an id stay before those without; ids may repeat.
     """
-    # Ids may be null or repeat, so each row gets a key of its own, which only a written table keeps.
-    keyed = materialize(docs.sparkSession, docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
-    copies = (content_groups(keyed, "__row", text_col).where("group_size > 1").select("__row", "text_sha256")
-              .join(keyed.select("__row", keyed[id_col].alias("id")), "__row"))
-    if keep == "max":
-        stays = F.max_by("__row", F.struct(F.col("id").isNotNull(), "id", "__row"))
-    else:
-        stays = F.min_by("__row", F.struct(F.col("id").isNull(), "id", "__row"))
-    dropped = copies.select("__row").join(copies.groupBy("text_sha256").agg(stays.alias("__row")), "__row", "left_anti")
-    return keyed.join(dropped, "__row", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    copies = (content_groups(keyed, ROW_KEY, text_col).where("group_size > 1").select(ROW_KEY, "text_sha256")
+              .join(keyed.select(ROW_KEY, keyed[id_col].alias("id")), ROW_KEY))
+    dropped = copies.select(ROW_KEY).join(first_rows(copies, "text_sha256", keep), ROW_KEY, "left_anti")
+    return keyed.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)

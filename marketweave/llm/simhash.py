@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.llm.components import connected_components
-from marketweave.llm.tables import as_text
+from marketweave.llm.tables import ROW_KEY, as_text, first_rows, with_row_key
 from marketweave.operators.shipping import ship_by_value
 from marketweave.session import materialize, task_count
 
@@ -173,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     marked = materialize(spark, rows.mapInPandas(prints, f"id {kind}, print long"), "fingerprints")
     first = marked.groupBy("print").agg(F.min("id").alias("first"))
-    links = materialize(spark, fingerprint_links(first.select("print")), "fingerprint-links")
+    links = materialize(spark, fingerprint_links(first.select("print"), most_bits), "fingerprint-links")
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "print", "component": "group"})
     # Components are labelled by fingerprint; their smallest document id follows.
     grouped = first.join(groups, "print")
@@ -186,7 +186,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id; all columns kept."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, most_bits)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("__dropped"), "left_anti")
+    """The documents without near duplicates: one row of each group stays, all columns kept.
+
+    It is the row with the smallest id; rows with an id stay before those without,
+    and ids may repeat.
+    """
+    keyed = with_row_key(docs)
+    groups = near_duplicate_groups(keyed, ROW_KEY, text_col, shingle_words, most_bits).select(ROW_KEY, "component_id")
+    # Most documents are alone in their group; only the others need their ids.
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    copies = groups.join(shared, "component_id").join(keyed.select(ROW_KEY, keyed[id_col].alias("id")), ROW_KEY)
+    dropped = copies.select(ROW_KEY).join(first_rows(copies, "component_id"), ROW_KEY, "left_anti")
+    return keyed.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)

@@ -6,6 +6,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketweave.session import materialize
+
+ROW_KEY = "__row"
 
 
 def read_corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -13,6 +18,23 @@ def read_corpus_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``ROW_KEY``, since ids may be null or repeat.
+
+    They are written first, as only a written table keeps such numbers.
+    """
+    return materialize(docs.sparkSession, docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def first_rows(rows: DataFrame, group: str, keep: str = "min") -> DataFrame:
+    """The row that stays of each ``group``: that with the smallest (or largest) ``id``, if any has one."""
+    if keep == "max":
+        stays = F.max_by(ROW_KEY, F.struct(F.col("id").isNotNull(), "id", ROW_KEY))
+    else:
+        stays = F.min_by(ROW_KEY, F.struct(F.col("id").isNull(), "id", ROW_KEY))
+    return rows.groupBy(group).agg(stays.alias(ROW_KEY)).select(ROW_KEY)
+
+
 def as_text(value) -> str:
     """A text cell as a string; null counts as empty."""
     return value if isinstance(value, str) else ""

@@ -225,3 +225,28 @@ def test_pipeline_runs_from_documents_to_sequences(spark, sf_tiny):
     docs = read_corpus_table(spark, sf_tiny, "documents")
     pieces = corpus_pipeline.run(spark, sf_tiny)
     assert 0 < pieces.select("doc_id").distinct().count() < docs.count()
+
+
+def test_pipeline_stages_drop_rows_not_ids(spark, tmp_path):
+    import corpus_pipeline
+    # Made-up documents: one null and one repeated id, each on a good text and on a copy of another.
+    good = "the cat sat on the warm mat and looked at the old dog near the door"
+    other = "seven ships sailed north past the frozen harbour before the winter storm began"
+    rows = [(None, good, None), (None, other, None), (1, good, None), (2, "a third text stands alone here today", None),
+            (2, other, None), (3, "42 17", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.good_text, corpus_pipeline.known_language):
+        assert stage(spark, docs, str(tmp_path)).count() == len(rows)
+    left = sorted([(1, good), (2, "a third text stands alone here today"), (2, other), (3, "42 17")])
+    for stage in (corpus_pipeline.exact_copies, corpus_pipeline.near_copies):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == left
+
+
+def test_fewer_bits_link_fewer_texts(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    docs = spark.createDataFrame([(i, text + " end" * i) for i in range(12)], "doc_id long, text string")
+    groups = near_duplicate_groups(docs, most_bits=0).select("fingerprint", "component_id").distinct()
+    assert groups.count() == groups.select("fingerprint").distinct().count() == groups.select("component_id").distinct().count()
