@@ -8,31 +8,35 @@ documents are written to the shared folder and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketweave.llm.content_sort import drop_copies
 from marketweave.llm.language import fit_language_model, identify_languages
 from marketweave.llm.packing import pack_documents
 from marketweave.llm.quality import score_quality
 from marketweave.llm.simhash import drop_near_duplicates
-from marketweave.llm.tables import read_corpus_table
+from marketweave.llm.tables import ROW_KEY, read_corpus_table, with_row_key
 from marketweave.session import materialize
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    gone = rejected.select(F.col("doc_id").alias("__rejected"))
-    return docs.join(gone, docs["doc_id"] == F.col("__rejected"), "left_anti")
-
-
 def good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents whose perplexity is far above that of text labelled good."""
-    trusted = read_corpus_table(spark, base, "labels").where("quality = 1")
-    return _without(docs, score_quality(docs, trusted).where("NOT kept"))
+    keyed, labels = with_row_key(docs), read_corpus_table(spark, base, "labels")
+    trusted = keyed.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select(ROW_KEY)
+    rejected = score_quality(keyed, trusted, ROW_KEY).where("NOT kept").select(ROW_KEY)
+    return keyed.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a letter or without a clear language."""
-    return _without(docs, identify_languages(docs, fit_language_model(docs)).where("NOT accepted"))
+    """Drop documents without a letter or without a clear language.
+
+    Where no document has a language label, all stay.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs
+    keyed = with_row_key(docs)
+    rejected = identify_languages(keyed, model, ROW_KEY).where("NOT accepted").select(ROW_KEY)
+    return keyed.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
