@@ -29,10 +29,10 @@ def macro_score(rate_momentum: Column, gdp_momentum: Column, high_rate: Column)
             + F.lit(MACRO_WEIGHTS["high_rate"]) * high_rate)
 
 
-def blended_score(macro: Column, sentiment: Column, technical: Column) -> Column:
-    return (F.lit(SIGNAL_WEIGHTS["macro"]) * macro
-            + F.lit(SIGNAL_WEIGHTS["sentiment"]) * sentiment
-            + F.lit(SIGNAL_WEIGHTS["technical"]) * technical)
+def blended_score(macro: Column, sentiment: Column, technical: Column,
+                  weights: dict[str, float] = SIGNAL_WEIGHTS) -> Column:
+    return (F.lit(weights["macro"]) * macro + F.lit(weights["sentiment"]) * sentiment
+            + F.lit(weights["technical"]) * technical)
 
 
 def action(score: Column) -> Column:

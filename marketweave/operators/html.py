@@ -6,8 +6,9 @@ three arrays of structs; everything after it (exploding, filtering, typing)
 is native Spark.  Indexes count every element of a kind in document order,
 before any filtering.
 
-Tree rules: void elements never hold children; an open ``p`` is closed by
-the next block-level element or by its parent's end; an end tag closes the
+Tree rules: void elements never hold children; an open paragraph or heading, and
+any tag within a line that is never closed, ends at the next block-level element
+or with its parent; an end tag closes the
 nearest open element of that name (stray end tags are ignored); script and
 style bodies and comments never count as text.
 """
@@ -28,41 +29,50 @@ from marketweave.operators.shipping import ship_by_value
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
         "param", "source", "track", "wbr"}
-# Elements whose start closes an open paragraph.
+# Elements that begin a block.
 BLOCK = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset",
          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
          "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre", "section",
          "table", "ul"}
+# Blocks that hold no others, and tags within a line, which a block ends if nothing closes them.
+ENDED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+INLINE = {"a", "abbr", "b", "big", "cite", "code", "em", "font", "i", "label", "mark", "q", "s", "small",
+          "span", "strike", "strong", "sub", "sup", "tt", "u"}
 RAW_TEXT = {"script", "style"}
 AUTHORS_HEADING = "About the Authors"
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "loose")
 
     def __init__(self, tag, attrs, parent):
         self.tag = tag
         self.attrs = attrs
         self.children = []
         self.parent = parent
+        self.loose = False
+
+    def walk(self):
+        """Everything under this node in document order; without recursion, as pages nest at will."""
+        open_lists = [iter(self.children)]
+        while open_lists:
+            child = next(open_lists[-1], None)
+            if child is None:
+                open_lists.pop()
+                continue
+            yield child
+            if isinstance(child, Node) and child.tag not in RAW_TEXT:
+                open_lists.append(iter(child.children))
 
     def text_nodes(self):
         """Character data under this node in document order (no script/style)."""
-        for c in self.children:
-            if isinstance(c, str):
-                yield c
-            elif c.tag not in RAW_TEXT:
-                yield from c.text_nodes()
+        return (c for c in self.walk() if isinstance(c, str))
 
     def text(self) -> str:
         return "".join(self.text_nodes())
 
     def iter(self, tag):
-        for c in self.children:
-            if isinstance(c, Node):
-                if c.tag == tag:
-                    yield c
-                yield from c.iter(tag)
+        return (c for c in self.walk() if isinstance(c, Node) and c.tag == tag)
 
     def first(self, tag):
         return next(self.iter(tag), None)
@@ -87,51 +97,62 @@ def sole_string(node: Node) -> str | None:
         node = child
 
 
-class TreeBuilder(HTMLParser):
+class TagReader(HTMLParser):
+    """Lists the tags and texts of a page, and the numbers of the start tags that are closed."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.cur = self.root
-
-    def _close_paragraph(self):
-        node = self.cur
-        while node is not self.root:
-            if node.tag == "p":
-                self.cur = node.parent
-                return
-            node = node.parent
+        self.events, self.closed, self.waiting = [], set(), {}
 
     def handle_starttag(self, tag, attrs):
-        if tag in BLOCK:
-            self._close_paragraph()
-        node = Node(tag, _attrs(attrs), self.cur)
-        self.cur.children.append(node)
-        if tag not in VOID:
-            self.cur = node
+        self.waiting.setdefault(tag, []).append(len(self.events))
+        self.events.append(("start", tag, attrs))
 
     def handle_startendtag(self, tag, attrs):
-        if tag in BLOCK:
-            self._close_paragraph()
-        node = Node(tag, _attrs(attrs), self.cur)
-        self.cur.children.append(node)
+        self.closed.add(len(self.events))
+        self.events.append(("whole", tag, attrs))
 
     def handle_endtag(self, tag):
-        node = self.cur
-        while node is not self.root:
-            if node.tag == tag:
-                self.cur = node.parent
-                return
-            node = node.parent
+        if self.waiting.get(tag):
+            self.closed.add(self.waiting[tag].pop())
+        self.events.append(("end", tag, None))
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        self.events.append(("text", data, None))
+
+
+def _behind_loose(node: Node) -> Node:
+    """Where a block goes that begins inside ``node``: behind the paragraph, heading or unclosed tags there."""
+    place = node
+    while node.parent is not None and (node.loose or node.tag not in BLOCK):
+        if node.loose:
+            place = node.parent
+        node = node.parent
+    return place
 
 
 def parse(markup: str) -> Node:
-    b = TreeBuilder()
-    b.feed(markup)
-    b.close()
-    return b.root
+    reader = TagReader()
+    reader.feed(markup)
+    reader.close()
+    root = current = Node("#root", {}, None)
+    for number, (kind, name, attrs) in enumerate(reader.events):
+        if kind == "text":
+            current.children.append(name)
+        elif kind == "end":
+            node = current
+            while node is not root and node.tag != name:
+                node = node.parent
+            current = node.parent or current
+        else:
+            if name in BLOCK:
+                current = _behind_loose(current)
+            node = Node(name, _attrs(attrs), current)
+            node.loose = name in ENDED_BY_BLOCK or name in INLINE and number not in reader.closed
+            current.children.append(node)
+            if kind == "start" and name not in VOID:
+                current = node
+    return root
 
 
 def _authors(root: Node):
@@ -212,26 +233,26 @@ def html_text(df: DataFrame, col: str, unescape_twice: bool = False) -> DataFram
     return parse_pages(df, col, unescape_twice).drop("images", "links", "authors")
 
 
-def image_rows(parsed: DataFrame, key: str = "post_id") -> DataFrame:
+def image_rows(parsed: DataFrame, keys: tuple[str, ...] = ("post_id",)) -> DataFrame:
     """One row per img with a src; width and height as whole numbers."""
-    rows = parsed.select(key, F.explode("images").alias("i")).where(F.col("i.src").isNotNull())
-    return rows.select(key, F.col("i.index").alias("index"), F.col("i.src").alias("src"),
+    rows = parsed.select(*keys, F.explode("images").alias("i")).where(F.col("i.src").isNotNull())
+    return rows.select(*keys, F.col("i.index").alias("index"), F.col("i.src").alias("src"),
                        parse_whole_number(F.col("i.width")).alias("width"),
                        parse_whole_number(F.col("i.height")).alias("height"))
 
 
-def link_rows(parsed: DataFrame, key: str = "post_id", keep_missing_href: bool = False) -> DataFrame:
-    rows = parsed.select(key, F.explode("links").alias("l"))
+def link_rows(parsed: DataFrame, keys: tuple[str, ...] = ("post_id",), keep_missing_href: bool = False) -> DataFrame:
+    rows = parsed.select(*keys, F.explode("links").alias("l"))
     if not keep_missing_href:
         rows = rows.where(F.col("l.href").isNotNull())
-    return rows.select(key, F.col("l.index").alias("index"), F.col("l.href").alias("href"),
+    return rows.select(*keys, F.col("l.index").alias("index"), F.col("l.href").alias("href"),
                        F.col("l.title").alias("title"))
 
 
-def author_rows(parsed: DataFrame, key: str = "post_id") -> DataFrame:
-    rows = parsed.select(key, F.explode("authors").alias("a"))
+def author_rows(parsed: DataFrame, keys: tuple[str, ...] = ("post_id",)) -> DataFrame:
+    rows = parsed.select(*keys, F.explode("authors").alias("a"))
     keep = (F.col("a.name").isNotNull() & (F.col("a.name") != "")
             & F.col("a.image").isNotNull() & (F.col("a.image") != ""))
-    return rows.where(keep).select(key, F.col("a.index").alias("index"),
+    return rows.where(keep).select(*keys, F.col("a.index").alias("index"),
                                    F.col("a.name").alias("name"), F.col("a.image").alias("image"),
                                    F.col("a.bio").alias("bio"))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketweave.session import materialize
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order`` (which must break all ties).
@@ -38,15 +40,23 @@ def new_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
              null_safe: bool = False) -> DataFrame:
     """Batch rows whose key is absent from ``existing`` (NOT EXISTS).
 
-    The stored keys are first cut to those of the batch, so a large table is
-    only scanned where adaptive execution finds the batch small enough to send.
+    The batch is computed once, and of ``existing`` only the keys are read.
+    """
+    stored = existing.select(*keys)
+    return batch.join(stored, null_safe_condition(batch, stored, keys) if null_safe else list(keys), "left_anti")
+
+
+def near_keys(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``existing`` between the batch's least and greatest value of each key.
+
+    The bounds are literals, so the scan skips files and row groups outside them.
     """
-    wanted, stored = batch.select(*keys).distinct(), existing.select(*keys)
-    if not null_safe:
-        hits = stored.join(wanted, list(keys), "left_semi")
-        return batch.join(hits, list(keys), "left_anti")
-    hits = stored.join(wanted, null_safe_condition(stored, wanted, keys), "left_semi")
-    return batch.join(hits, null_safe_condition(batch, hits, keys), "left_anti")
+    bounds = batch.agg(*[f(k).alias(f"{name}_{k}") for k in keys for name, f in (("lo", F.min), ("hi", F.max))]).first()
+    for k in keys:
+        lo, hi = bounds[f"lo_{k}"], bounds[f"hi_{k}"]
+        inside = F.lit(False) if lo is None else F.col(k).between(F.lit(lo), F.lit(hi))
+        existing = existing.where(inside | F.col(k).isNull())
+    return existing
 
 
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,7 +85,9 @@ def insert_missing(spark: SparkSession, batch: DataFrame, target: str, keys: Seq
     the same batch again appends nothing.
     """
     if path_exists(spark, target):
-        batch = new_rows(batch, spark.read.parquet(target), keys, null_safe)
+        batch = materialize(spark, batch, "batch")
+        stored = near_keys(spark.read.parquet(target), batch, keys)
+        batch = new_rows(batch, stored, keys, null_safe)
     batch.write.mode("append").parquet(target)
 
 

@@ -36,10 +36,10 @@ def fill_both_ways(col: str, keys: Sequence[str], order: str = "date") -> Column
 
     After a forward fill only rows before the first non-null value are still
     null, and a backward fill gives each of them that first value, so one
-    whole-partition ``first`` replaces an unbounded-following frame.
+    whole-partition aggregate replaces an unbounded-following frame.
     """
-    return F.coalesce(forward_fill(col, keys, order),
-                      F.first(F.col(col), ignorenulls=True).over(whole_series(keys)))
+    first = F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))
+    return F.coalesce(forward_fill(col, keys, order), first.over(whole_series(keys)))
 
 
 def backward_fill(col: str, keys: Sequence[str], order: str = "date") -> Column:

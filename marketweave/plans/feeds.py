@@ -75,20 +75,11 @@ def tag_rows_from(entries: DataFrame, run_ts: dt.datetime | None = None) -> Data
     return first.withColumn("ingest_timestamp", _stamp(run_ts))
 
 
-def _with_run(df: DataFrame, parsed: DataFrame, run_ts) -> DataFrame:
-    return df.join(parsed.select(F.col("id").alias("post_id"), "job_id"), "post_id", "inner") \
-             .withColumn("ingest_timestamp", _stamp(run_ts))
-
-
 def element_tables(parsed: DataFrame, run_ts=None) -> dict[str, DataFrame]:
     """Images, links (href required) and authors of the parsed posts."""
-    p = parsed.withColumnRenamed("id", "post_id")
-    images = H.image_rows(p).join(p.select("post_id", "job_id"), "post_id") \
-        .withColumn("ingest_timestamp", _stamp(run_ts))
-    links = H.link_rows(p).join(p.select("post_id", "job_id"), "post_id") \
-        .withColumn("ingest_timestamp", _stamp(run_ts))
-    authors = H.author_rows(p).join(p.select("post_id", "job_id"), "post_id") \
-        .withColumn("ingest_timestamp", _stamp(run_ts))
+    p, keys = parsed.withColumnRenamed("id", "post_id"), ("post_id", "job_id")
+    images, links, authors = (rows(p, keys).withColumn("ingest_timestamp", _stamp(run_ts))
+                              for rows in (H.image_rows, H.link_rows, H.author_rows))
     return {
         "images": images.select("post_id", "index", "src", "width", "height",
                                 "ingest_timestamp", "job_id"),
@@ -136,10 +127,10 @@ def job_counts_from(entries: DataFrame) -> DataFrame:
         "job_id", "n_entries", "n_posts", F.coalesce(F.col("n_new"), F.lit(0)).alias("n_new"))
 
 
-def pending_from(posts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Posts whose id is not in the processed ledger."""
-    return new_rows(posts, ledger, ["id"]).select("id", "link", "title", "published",
-                                                 "content_text")
+def pending_from(entries: DataFrame, ledger: DataFrame, run_ts=None) -> DataFrame:
+    """Posts of the entries whose id is not in the processed ledger; only these are parsed."""
+    fresh = new_rows(entries, ledger, ["id"])
+    return parsed_posts(fresh, run_ts).select("id", "link", "title", "published", "content_text")
 
 
 # ----------------------------------------------------------------- jobs
@@ -171,15 +162,15 @@ def feed_etl(spark: SparkSession, base: str, warehouse: str | None = None,
     tables.update(element_tables(parsed, run_ts))
     n = task_count(spark)
     for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{warehouse}/raw/{name}")
+        raw = spark.read.parquet(f"{warehouse}/raw/{name}")
         # Range partitions on (job, post) keep a small job's rows in one task
         # (one file per job and table) and split a hot job over several.
         post_key = "id" if name == "posts" else "post_id"
-        (df.repartitionByRange(n, "job_id", post_key).write.mode("overwrite")
+        (raw.repartitionByRange(n, "job_id", post_key).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("job_id").parquet(f"{warehouse}/jobs/{name}"))
-        df.write.mode("overwrite").parquet(f"{warehouse}/raw/{name}")
-        raw = spark.read.parquet(f"{warehouse}/raw/{name}")
-        insert_missing(spark, raw.select(*df.columns), f"{warehouse}/stage/{name}", STAGE_KEYS[name])
+        insert_missing(spark, raw, f"{warehouse}/stage/{name}", STAGE_KEYS[name])
     (all_links.where(F.col("href").isNull()).groupBy().count()
               .withColumnRenamed("count", "rejected_links")
               .write.mode("overwrite").parquet(f"{warehouse}/rejects/links"))
@@ -250,7 +241,7 @@ def post_authors(spark: SparkSession, base: str, stage: str | None = None) -> Da
 
 
 def pending_posts(spark: SparkSession, base: str) -> DataFrame:
-    return pending_from(load_posts(spark, base), read_table(spark, base, "indexed_posts"))
+    return pending_from(read_table(spark, base, "feed_entries"), read_table(spark, base, "indexed_posts"))
 
 
 def indexable(pending: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Macro series jobs: typed observations, daily calendars, rate analysis,
-GDP tables, z-scores, panels, signals and recommendations.
+GDP tables, z-scores, panels and signals.
 
 Series are keyed by ``series_id`` (``IR.<code>`` daily policy rate,
 ``GDPN.<code>`` nominal and ``GDPR.<code>`` real quarterly GDP).  Every
@@ -28,8 +28,8 @@ REAL_PREFIX = "GDPR."
 # ---------------------------------------------------------------- typing
 
 def series_code(series_id):
-    """The code after the first dot of a series id."""
-    return F.substring_index(series_id, ".", -1)
+    """The code behind the known prefix of a series id; it may hold dots itself."""
+    return F.regexp_replace(series_id, f"^({RATE_PREFIX}|{NOMINAL_PREFIX}|{REAL_PREFIX})".replace(".", r"\."), "")
 
 
 def typed_observations(obs: DataFrame) -> DataFrame:
@@ -242,9 +242,9 @@ def with_gdp_momentum(panel: DataFrame, n: int = 20) -> DataFrame:
     return panel.withColumn("gdp_mom", ts.pct_change_rows("gdp_level", n, ["code"]))
 
 
-def default_code(rows: DataFrame) -> DataFrame:
-    """The smallest code (a one-row frame)."""
-    return rows.agg(F.min("code").alias("code"))
+def one_code(rows: DataFrame, code: str | None = None) -> DataFrame:
+    """The given code, or else the smallest (a one-row frame)."""
+    return rows.agg(F.coalesce(F.lit(code), F.min("code")).alias("code"))
 
 
 def daily_signals(signals: DataFrame) -> DataFrame:
@@ -306,55 +306,6 @@ def align_to_calendar(calendar: DataFrame, obs: DataFrame, value: str, keys=("co
     return filled.where(F.col("_cal") == 1).drop("_cal")
 
 
-def macro_features_from(typed: DataFrame, calendar: DataFrame, asof: bool = False) -> DataFrame:
-    """Fourteen macro features per rate code and trading date, filled both ways.
-
-    Observations are looked up on the trading calendar by exact date (an
-    observation dated off the calendar, such as GDP on a holiday, is not
-    used), then rate level, 1/5/20-row changes, 5-row momentum, 20-row
-    volatility, GDP level, growth, 20-row momentum, GDP-to-rate ratio, whole
-    series z-scores and regime flags are computed, and every feature is
-    filled forward then backward.  GDP comes from the nominal series with the
-    rate series' code; codes without one get null GDP features.  With
-    ``asof=True`` each trading date takes the latest observation on or before
-    it instead of an exact-date match.
-    """
-    rate = (typed.where(F.col("series_id").startswith(RATE_PREFIX))
-                 .select(series_code(F.col("series_id")).alias("code"), "date",
-                         F.col("value").alias("rate_obs")))
-    gdp = (typed.where(F.col("series_id").startswith(NOMINAL_PREFIX))
-                .select(series_code(F.col("series_id")).alias("code"), "date",
-                        F.col("value").alias("gdp_obs")))
-    # One row per code and trading date inside the code's rate span: every
-    # day of the span, kept when it is a trading date (an equi-join on date).
-    span = rate.groupBy("code").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    grid = (span.select("code", F.explode(F.sequence("lo", "hi")).alias("date"))
-                .join(calendar, "date", "left_semi"))
-    k = ["code"]
-    base = align_to_calendar(align_to_calendar(grid, rate, "rate_obs", k, asof), gdp, "gdp_obs", k, asof)
-    f = base.select("code", "date", F.col("rate_obs").alias("interest_rate"),
-                    F.col("gdp_obs").alias("gdp_level"))
-    f = ts.with_rolling_std(f, "interest_rate", 20, k, "rate_volatility")
-    f = f.select(
-        "code", "date", "interest_rate",
-        ts.lag_diff("interest_rate", 1, k).alias("rate_change_1d"),
-        ts.lag_diff("interest_rate", 5, k).alias("rate_change_5d"),
-        ts.lag_diff("interest_rate", 20, k).alias("rate_change_20d"),
-        ts.pct_change_rows("interest_rate", 5, k).alias("rate_momentum"),
-        "rate_volatility",
-        "gdp_level",
-        ts.pct_change_rows("gdp_level", 1, k).alias("gdp_growth"),
-        ts.pct_change_rows("gdp_level", 20, k).alias("gdp_momentum"),
-        F.try_divide(F.col("gdp_level"), F.col("interest_rate")).alias("gdp_rate_ratio"),
-        ts.zscore("interest_rate", k).alias("rate_zscore"),
-        ts.zscore("gdp_level", k).alias("gdp_zscore"),
-    )
-    f = f.withColumn("high_rate_regime", S.flag(F.col("rate_zscore") > 1)) \
-         .withColumn("low_growth_regime", S.flag(F.col("gdp_zscore") < -1))
-    feats = [c for c in f.columns if c not in ("code", "date")]
-    return f.select("code", "date", *[ts.fill_both_ways(c, k).alias(c) for c in feats])
-
-
 # ----------------------------------------------------------------- jobs
 
 def observation_rejects(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -423,12 +374,13 @@ def macro_panel(spark: SparkSession, base: str) -> DataFrame:
     return macro_panel_from(load_economies(spark, base))
 
 
-def market_signal_scores(spark: SparkSession, base: str) -> DataFrame:
+def market_signal_scores(spark: SparkSession, base: str, code: str | None = None) -> DataFrame:
+    """Signals from the macro series of ``code``, by default the smallest."""
     typed = load_economies(spark, base)
     signals = read_table(spark, base, "signal_inputs")
     z = series_zscores_from(daily_series(typed), gdp_steps(typed))
     panel = macro_panel_from(typed)
-    return market_signal_scores_from(signals, panel, z, default_code(panel))
+    return market_signal_scores_from(signals, panel, z, one_code(panel, code))
 
 
 def signal_rationale(spark: SparkSession, base: str) -> DataFrame:
@@ -441,32 +393,3 @@ def trading_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Distinct trading dates of the cleaned landed bars."""
     from marketweave.plans.market import clean_bars
     return clean_bars(read_table(spark, base, "price_bars")).select("date").distinct()
-
-
-def macro_features(spark: SparkSession, base: str) -> DataFrame:
-    return macro_features_from(load_economies(spark, base), trading_calendar(spark, base))
-
-
-def trading_recommendations(spark: SparkSession, base: str, code: str | None = None) -> DataFrame:
-    """BUY/SELL/HOLD with confidence and rationale per ticker and date.
-
-    The macro features of ``code`` (by default the smallest that has GDP) on the
-    trading calendar are joined to each ticker's sentiment and technical inputs.
-    """
-    feats = macro_features(spark, base)
-    if code is None:
-        feats = feats.join(default_code(feats.where("gdp_level IS NOT NULL")), "code", "left_semi")
-    else:
-        feats = feats.where(F.col("code") == code)
-    signals = daily_signals(read_table(spark, base, "signal_inputs"))
-    j = feats.join(signals, "date", "inner")
-    m = S.macro_score(F.col("rate_momentum"), F.col("gdp_momentum"), F.col("high_rate_regime"))
-    score = S.blended_score(m, F.col("sentiment_score"), F.col("technical_signal"))
-    return j.select(
-        "code", "ticker", "date",
-        m.alias("macro"), score.alias("score"), S.action(score).alias("action"),
-        S.confidence(F.col("rate_zscore"), F.col("gdp_zscore"), F.col("rate_momentum"),
-                     F.col("gdp_momentum")).alias("confidence"),
-        S.rationale(F.col("rate_zscore"), F.col("gdp_zscore"), F.col("rate_momentum")
-                    ).alias("rationale"),
-    )

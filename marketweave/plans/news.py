@@ -152,11 +152,14 @@ def with_full_text(clean: DataFrame, pages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- scoring
 
+def substantial() -> Column:
+    """Whether an article has present, non-blank content over 100 characters."""
+    content = F.col("content")
+    return content.isNotNull() & has_visible_text(content) & (F.length(content) > 100)
+
+
 def substantial_from(raw: DataFrame) -> DataFrame:
-    """Articles with present, non-blank content over 100 characters."""
-    keep = (F.col("content").isNotNull() & has_visible_text(F.col("content"))
-            & (F.length(F.col("content")) > 100))
-    return raw.where(keep).select("ticker", "url", "content",
+    return raw.where(substantial()).select("ticker", "url", "content",
                                   date_prefix(F.col("published_at")).alias("date"))
 
 

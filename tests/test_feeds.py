@@ -89,3 +89,26 @@ def test_feed_etl_rerun_adds_nothing(spark, feed_dir):
     links = spark.read.parquet(os.path.join(wh, "stage", "links"))
     assert links.where(F.col("href").isNull()).count() == 0
     assert spark.read.parquet(os.path.join(wh, "rejects", "links")).first()["rejected_links"] == 1
+
+
+def test_unclosed_tags_end_at_the_next_block():
+    from marketweave.operators.html import extract
+    page = ('<a href="u1">one<p>two <a href="u2">three</a></p><a href="u3"><div>four</div> five</a>'
+            '<h3>About the Authors<p><strong>Ann<img src="i.png">writes</p><p><strong>Bo</strong><img src="j.png">')
+    got = extract(page, False)
+    assert [(a["href"], a["title"]) for a in got["links"]] == [("u1", "one"), ("u2", "three"), ("u3", "four five")]
+    assert [(a["name"], a["image"]) for a in got["authors"]] == [("Annwrites", "i.png"), ("Bo", "j.png")]
+
+
+def test_deeply_nested_tags_are_read():
+    from marketweave.operators.html import extract
+    page = "<div><span>" * 5000 + "<a href='u'>end</a>" + "</span></div>" * 5000
+    got = extract(page, False)
+    assert got["text"] == "end" and len(got["links"]) == 1
+
+
+def test_only_new_posts_are_parsed(spark, sf_tiny):
+    from marketweave.plans.feeds import pending_posts
+    plan = pending_posts(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+    assert plan.index("MapInPandas") < plan.index("LeftAnti")

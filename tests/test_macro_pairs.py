@@ -74,18 +74,3 @@ def test_panel_is_filled_everywhere(spark, pair_dir):
     assert panel.where("ffr_rate is null or gdp_level is null").count() == 0
     days = panel.select("date").distinct().count()
     assert days == panel.count()
-
-
-def test_macro_features_and_recommendations_cover_the_calendar(spark, pair_dir):
-    from marketweave.plans.macro import macro_features_from, typed_observations
-    from marketweave.sources.tables import read_table
-    cal = read_table(spark, pair_dir, "signal_inputs").select("date").distinct()
-    feats = macro_features_from(typed_observations(read_table(spark, pair_dir, "series_observations")), cal)
-    assert feats.count() > 0
-    assert feats.where("interest_rate is null or gdp_level is null").count() == 0
-
-
-def test_recommendations_are_scored_once_per_ticker_and_date(spark, sf_small):
-    got = macro.trading_recommendations(spark, sf_small)
-    assert got.where("score IS NOT NULL AND action != 'HOLD'").count() > 0
-    assert got.count() == got.select("ticker", "date").distinct().count()

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketweave.plans import macro, news, retrieval
+from marketweave.plans import news, retrieval
 from marketweave.schemas import FETCHED_PAGES, NEWS_ARTICLES
 
 
@@ -39,35 +39,3 @@ def test_embeddings_have_dimension_and_unit_norm(spark, sf_small):
     norms = [math.sqrt(sum(x * x for x in r["values"])) for r in rows]
     assert all(abs(n - 1) < 1e-5 or n == 0 for n in norms)
     assert len({r["id"] for r in rows}) == len(rows)
-
-
-def test_macro_features_match_pandas(spark, scratch):
-    # A rate series and a GDP series sharing a code, and a calendar of weekdays.
-    rng = np.random.default_rng(11)
-    days = pd.date_range("2023-01-02", "2023-09-29", freq="D")
-    rate = pd.Series(np.round(3 + np.cumsum(rng.choice([-0.05, 0, 0.05], len(days))), 2), index=days)
-    rate = rate[rng.random(len(days)) > 0.2]
-    quarters = pd.to_datetime(["2023-01-02", "2023-04-03", "2023-07-03"])
-    gdp = pd.Series([100.0, 101.5, 99.0], index=quarters)
-    obs = ([("IR.ZZ", d.date(), float(v)) for d, v in rate.items()]
-           + [("GDPN.ZZ", d.date(), float(v)) for d, v in gdp.items()])
-    typed = spark.createDataFrame(obs, "series_id string, date date, value double")
-    cal_days = [d for d in days if d.weekday() < 5]
-    cal = spark.createDataFrame([(d.date(),) for d in cal_days], "date date")
-    got = macro.macro_features_from(typed, cal).toPandas().set_index("date").sort_index()
-
-    lo, hi = rate.index.min(), rate.index.max()
-    idx = pd.DatetimeIndex([d for d in cal_days if lo <= d <= hi])
-    r = rate.reindex(idx).ffill()
-    g = gdp.reindex(idx).ffill()
-    want = pd.DataFrame({
-        "interest_rate": r, "rate_change_5d": r - r.shift(5),
-        "rate_momentum": (r / r.shift(5) - 1) * 100,
-        "rate_volatility": r.rolling(20).std(ddof=1),
-        "gdp_level": g, "gdp_momentum": (g / g.shift(20) - 1) * 100,
-        "rate_zscore": (r - r.mean()) / r.std(ddof=0),
-    }).bfill()
-    got.index = pd.to_datetime(got.index)
-    for col in want.columns:
-        np.testing.assert_allclose(got[col].astype(float).to_numpy(), want[col].to_numpy(),
-                                   rtol=1e-9, atol=1e-9, err_msg=col)
