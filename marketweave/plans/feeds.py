@@ -89,28 +89,34 @@ def element_tables(parsed: DataFrame, run_ts=None) -> dict[str, DataFrame]:
     }
 
 
+def link_rejects(parsed: DataFrame) -> DataFrame:
+    """Number of anchors without ``href``, which are not loaded."""
+    anchors = H.link_rows(parsed.withColumnRenamed("id", "post_id"), keep_missing_href=True)
+    return anchors.where("href IS NULL").agg(F.count("*").alias("rejected_links"))
+
+
 def top_terms(tag_rows: DataFrame, n: int = 20) -> DataFrame:
     """The n lower-cased terms with most rows, ties by term (a global top-n)."""
     counts = tag_rows.groupBy(F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("total"))
     return counts.orderBy(F.col("total").desc(), F.col("term").asc()).limit(n)
 
 
-def post_tags_from(entries: DataFrame, posts: DataFrame, run_ts=None, n: int = 20) -> DataFrame:
-    """Post text with its case-folded labels among the top n terms.
-
-    Labels are aggregated per post before joining the (large) post text, and
-    the top-term list (n rows by construction) is broadcast.
-    """
+def top_labels(entries: DataFrame, n: int = 20) -> tuple[DataFrame, DataFrame]:
+    """The top n case-folded terms, and per post ``id`` the list of those it has."""
     pairs = (entries.select(F.explode("tags").alias("t"), F.col("id").alias("post_id"))
                     .select(F.lower("t.term").alias("term"), "post_id")
                     .where(F.col("term").isNotNull()).distinct())
-    top = F.broadcast(top_terms(pairs, n).select("term"))
-    labels = (pairs.join(top, "term", "left_semi")
-                   .groupBy("post_id")
-                   .agg(F.array_join(F.array_sort(F.collect_set("term")), ",").alias("labels")))
-    return (posts.select("id", "content_text")
-                 .join(labels.withColumnRenamed("post_id", "id"), "id", "inner")
-                 .withColumn("created_at", _stamp(run_ts)))
+    top = top_terms(pairs, n).select("term")
+    # The list has n rows at most.
+    labels = pairs.join(F.broadcast(top), "term", "left_semi").groupBy(F.col("post_id").alias("id")).agg(
+        F.array_sort(F.collect_set("term")).alias("labels"))
+    return top, labels
+
+
+def post_tags_from(entries: DataFrame, posts: DataFrame, run_ts=None, n: int = 20) -> DataFrame:
+    """Post text with its case-folded labels among the top n terms."""
+    labels = top_labels(entries, n)[1].select("id", F.array_join("labels", ",").alias("labels"))
+    return posts.select("id", "content_text").join(labels, "id").withColumn("created_at", _stamp(run_ts))
 
 
 def post_length_from(posts: DataFrame, run_ts=None) -> DataFrame:
@@ -157,8 +163,6 @@ def feed_etl(spark: SparkSession, base: str, warehouse: str | None = None,
     parsed_posts(entries, run_ts).write.mode("overwrite").parquet(parse_path)
     parsed = spark.read.parquet(parse_path)
     tables = {"posts": posts_from(parsed), "tags": tag_rows_from(entries, run_ts)}
-    p = parsed.withColumnRenamed("id", "post_id")
-    all_links = H.link_rows(p, keep_missing_href=True)
     tables.update(element_tables(parsed, run_ts))
     n = task_count(spark)
     for name, df in tables.items():
@@ -171,9 +175,7 @@ def feed_etl(spark: SparkSession, base: str, warehouse: str | None = None,
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("job_id").parquet(f"{warehouse}/jobs/{name}"))
         insert_missing(spark, raw, f"{warehouse}/stage/{name}", STAGE_KEYS[name])
-    (all_links.where(F.col("href").isNull()).groupBy().count()
-              .withColumnRenamed("count", "rejected_links")
-              .write.mode("overwrite").parquet(f"{warehouse}/rejects/links"))
+    link_rejects(parsed).write.mode("overwrite").parquet(f"{warehouse}/rejects/links")
     return spark.read.parquet(f"{warehouse}/stage/posts").select(*POST_COLUMNS)
 
 
@@ -229,10 +231,7 @@ def post_links(spark: SparkSession, base: str, stage: str | None = None) -> Data
     """Stage link rows; anchors without ``href`` are counted apart as rejects."""
     target = stage or f"{run_dir(spark, 'stage')}/links"
     parsed = materialize(spark, parsed_posts(read_table(spark, base, "feed_entries")), "parsed_posts")
-    anchors = H.link_rows(parsed.withColumnRenamed("id", "post_id"), keep_missing_href=True)
-    (anchors.where(F.col("href").isNull()).groupBy().count()
-            .withColumnRenamed("count", "rejected_links")
-            .write.mode("overwrite").parquet(f"{target}_rejects"))
+    link_rejects(parsed).write.mode("overwrite").parquet(f"{target}_rejects")
     return stage_insert(spark, element_tables(parsed)["links"], "links", target)
 
 

@@ -247,6 +247,15 @@ def bars_merge_distinct(spark: SparkSession, base: str, root: str | None = None)
     return read_current(spark, root)
 
 
+def write_rejects(spark: SparkSession, base: str, root: str) -> None:
+    """Landed bars, observations and articles that lack a usable date or key, written apart."""
+    from marketweave.plans.macro import observation_rejects_from
+    from marketweave.plans.news import article_rejects
+    for name, rejects in (("price_bars", bar_rejects), ("series_observations", observation_rejects_from),
+                          ("news_articles", article_rejects)):
+        rejects(read_table(spark, base, name)).write.mode("overwrite").parquet(f"{root}/{name}")
+
+
 def market_daily_load(spark: SparkSession, base: str, warehouse: str | None = None,
                       run_ts: dt.datetime | None = None) -> DataFrame:
     """The daily market load: prices, GDP and news into keyed tables.
@@ -262,7 +271,7 @@ def market_daily_load(spark: SparkSession, base: str, warehouse: str | None = No
     from marketweave.plans.news import append_news, clean_articles
     warehouse = warehouse or run_dir(spark, "warehouse")
     raw = read_table(spark, base, "price_bars")
-    bar_rejects(raw).write.mode("overwrite").parquet(f"{warehouse}/rejects/price_bars")
+    write_rejects(spark, base, f"{warehouse}/rejects")
     stored = read_table(spark, base, "stored_bars")
     combined = load_bars(spark, stored, clean_bars(raw), f"{warehouse}/combined_stocks")
     gdp = gdp_table_from(gdp_alignment_from(load_typed(spark, base)))

@@ -58,6 +58,14 @@ def clean_articles(raw: DataFrame, keep_fetched: bool = False) -> DataFrame:
     return raw.select(*cols)
 
 
+def article_rejects(raw: DataFrame) -> DataFrame:
+    """Landed articles without a ticker or address, or with an unreadable time, and the first reason."""
+    reason = (F.when(F.col("ticker").isNull() | F.col("url").isNull(), "null_key")
+              .when((F.trim("published_at") != "") & iso_local_timestamp(F.col("published_at")).isNull(), "bad_date"))
+    return raw.withColumn("reason", reason).where("reason IS NOT NULL").select(
+        "ticker", "url", "published_at", "fetched_at", "reason")
+
+
 def news_key_violations_from(clean: DataFrame) -> DataFrame:
     return (clean.groupBy(*NEWS_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
                  .where(F.col("n_rows") > 1))
