@@ -20,8 +20,9 @@ from marketweave.functions.numeric import finite
 from marketweave.operators import timeseries as ts
 from marketweave.plans.macro import (NOMINAL_PREFIX, RATE_PREFIX, daily_signals, gdp_steps, load_economies,
                                      one_code, series_code)
-from marketweave.plans.market import complete_bars, load_clean_bars, price_features_from
-from marketweave.plans.news import clean_articles, first_fetched, substantial
+from marketweave.plans.market import (PRICE_COLUMNS, combined_after_load, complete_bars, load_clean_bars,
+                                      price_features_from)
+from marketweave.plans.news import clean_articles, first_fetched, search_news_from, substantial
 from marketweave.runtime import run_stamp
 from marketweave.session import materialize, run_dir
 from marketweave.sources.tables import read_table
@@ -252,3 +253,31 @@ def macro_price_forecast(spark: SparkSession, base: str, workspace: str | None =
     stamped.write.mode("append").parquet(f"{workspace}/macro_predictions")
     history = spark.read.parquet(f"{workspace}/macro_predictions")
     return history.where(F.col("prediction_timestamp") == run_stamp(run_ts)).drop("prediction_timestamp")
+
+
+# --------------------------------------------------------------- briefing
+
+def ticker_briefing(spark: SparkSession, base: str) -> DataFrame:
+    """What there is to say about each ticker now: price, returns, volume, headlines and recommendation."""
+    stored = read_table(spark, base, "stored_bars")
+    prices = PRICE_COLUMNS + ["volume"]
+    bars = combined_after_load(stored, load_clean_bars(spark, base)).select(
+        "ticker", "date", *[F.nanvl(c, F.lit(None)).alias(c) if c != "volume" else c for c in prices])
+    bars = materialize(spark, bars, "combined-bars")
+    recent = ts.series_window(["ticker"]).rowsBetween(-19, Window.currentRow)
+    volumes = bars.select("ticker", "date", F.avg("volume").over(recent).alias("avg_volume"))
+    last = bars.where("close IS NOT NULL").groupBy("ticker").agg(F.max("date").alias("date"))
+    latest = (last.join(price_features_from(bars), ["ticker", "date"]).join(volumes, ["ticker", "date"])
+              .select("ticker", "date", "close", "ret_1d", "mom_5", "mom_20", "avg_volume"))
+    companies = read_table(spark, base, "companies")
+    names = companies.select("ticker", F.nullif(F.trim("company_name"), F.lit("")).alias("company_name"))
+    as_of = bars.agg(F.max("date")).first()[0]
+    found = search_news_from(clean_articles(read_table(spark, base, "news_articles"), keep_fetched=True), companies, as_of)
+    # The search keeps six articles of a ticker at most.
+    headlines = found.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct("rank", "title"))).alias("found")).select(
+        "ticker", F.col("found.title").alias("headlines"))
+    actions = trading_recommendations(spark, base).select("ticker", "date", "action")
+    return (latest.join(names, "ticker", "left").join(headlines, "ticker", "left").join(actions, ["ticker", "date"], "left")
+            .select("ticker", F.coalesce("company_name", "ticker").alias("company_name"), "date", "close", "ret_1d", "mom_5",
+                    "mom_20", "avg_volume", F.coalesce("headlines", F.array().cast("array<string>")).alias("headlines"),
+                    "action"))

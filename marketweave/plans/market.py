@@ -54,6 +54,26 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     return first_per_key(typed, ["ticker", "date"], order).select(*BAR_COLUMNS)
 
 
+def bar_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each bar, from the pull that brought it to the pull that changed it.
+
+    Of several rows in one pull the smallest counts (nulls last); a pull that repeats
+    the latest values starts no version, a return to earlier ones does.
+    """
+    values = [*PRICE_COLUMNS, "volume"]
+    typed = raw.select("ticker", date_prefix(F.col("date")).alias("date"), "pulled_at",
+                       *[clean_price(F.col(c)).alias(c) for c in PRICE_COLUMNS],
+                       to_volume(F.col("volume")).alias("volume")).dropna(subset=["ticker", "date"])
+    order = [F.col(c).asc_nulls_last() for c in ("close", "open", "high", "low", "adj_close", "volume")]
+    pulls = first_per_key(typed, ["ticker", "date", "pulled_at"], order)
+    w = Window.partitionBy("ticker", "date").orderBy("pulled_at")
+    now = F.struct(*values)
+    starts = pulls.withColumn("_before", F.lag(now).over(w)).where(
+        F.col("_before").isNull() | ~now.eqNullSafe(F.col("_before")))
+    return starts.select("ticker", "date", F.row_number().over(w).alias("version"), *values,
+                         F.col("pulled_at").alias("valid_from"), F.lead("pulled_at").over(w).alias("valid_to"))
+
+
 def bar_rejects(raw: DataFrame) -> DataFrame:
     """Landed rows that cannot be loaded, with the first reason that applies."""
     bad_price = None
@@ -211,6 +231,11 @@ def clean_price_bars(spark: SparkSession, base: str) -> DataFrame:
     return load_clean_bars(spark, base)
 
 
+def price_bar_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each landed bar with its time of validity, to read prices as known at any moment."""
+    return bar_versions(read_table(spark, base, "price_bars"))
+
+
 def price_bar_rejects(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Quarantine of landed rows that cannot be loaded, written apart."""
     rejects = bar_rejects(read_table(spark, base, "price_bars"))

@@ -1,13 +1,14 @@
 """The nested market landing file: prices and news keyed by ticker, GDP as a
-list.  Each object is one pull (or one part of a very large pull); any
-section may be missing and a ticker's list may be empty."""
+list.  Each object is a pull or a part of one; any section may be missing and a
+ticker's list may be empty."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketweave.session import materialize
 
 BAR = T.StructType([
     T.StructField("Date", T.StringType()),
@@ -45,53 +46,33 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                 "allowNonNumericNumbers": "true"}
 
 
-# Bars per envelope object: a larger pull is spread over several objects
-# that share its pulled_at, so no object (one row, one task) grows with a pull.
-MAX_BARS_PER_OBJECT = 100_000
+def envelope_text(bars: DataFrame, news: DataFrame | None = None) -> DataFrame:
+    """JSON envelope objects of landed bars and articles, one per pull and ticker.
 
-
-def envelope_text(bars: DataFrame, news: DataFrame | None = None,
-                  max_bars: int = MAX_BARS_PER_OBJECT) -> DataFrame:
-    """JSON envelope objects from landed bars (and articles of the pull's day).
-
-    ``bars`` has the landed price columns; ``news`` the landed article
-    columns.  A pull of at most ``max_bars`` bars is one object; a larger one
-    is cut into ceil(bars / max_bars) parts of about equal size by row
-    position (so repeated copies split too), each part an object with the same pulled_at.  Reading
-    all objects back gives the same bars.  The day's articles go with part 0.
+    ``bars`` has the landed price columns, ``news`` the landed article columns; an
+    article's pull is its fetch.  Prices and news lie in objects of their own, so
+    neither needs the other, and an object holds no more than a ticker's own rows.
     """
     bar = F.struct(F.col("date").alias("Date"), F.col("open").alias("Open"),
                    F.col("high").alias("High"), F.col("low").alias("Low"),
                    F.col("close").alias("Close"), F.col("adj_close").alias("Adj Close"),
                    F.col("volume").alias("Volume"))
-    sizes = bars.groupBy("pulled_at").agg(F.count(F.lit(1)).alias("_n"))
-    parts = sizes.select(F.col("pulled_at").alias("_pull"),
-                         F.ceil(F.col("_n") / F.lit(max_bars)).alias("_parts"))
-    placed = (bars.join(parts, bars["pulled_at"].eqNullSafe(parts["_pull"]))
-                  .withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.col("_parts"))))
-    per_ticker = placed.groupBy("pulled_at", "_part", "ticker").agg(F.collect_list(bar).alias("bars"))
-    stock = per_ticker.groupBy("pulled_at", "_part").agg(
-        F.map_from_entries(F.collect_list(F.struct("ticker", "bars"))).alias("stock_data"))
-    if news is not None:
-        art = F.struct(F.col("source"), F.col("author"), F.col("title"), F.col("description"),
-                       F.col("content"), F.col("url"), F.col("url_to_image").alias("urlToImage"),
-                       F.col("published_at").alias("publishedAt"))
-        day_news = (news.withColumn("_day", F.to_date("fetched_at"))
-                        .groupBy("_day", "ticker").agg(F.collect_list(art).alias("arts"))
-                        .groupBy("_day").agg(F.map_from_entries(
-                            F.collect_list(F.struct("ticker", "arts"))).alias("news_data"))
-                        .withColumn("_part", F.lit(0).cast("long")))
-        stock = (stock.withColumn("_day", F.to_date("pulled_at"))
-                      .join(day_news, ["_day", "_part"], "left").drop("_day"))
-    stock = stock.drop("_part")
-    return stock.select(F.to_json(F.struct(*[c for c in stock.columns]),
-                                  {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-                        .alias("value"))
-
-
-def write_envelopes(bars: DataFrame, path: str, news: DataFrame | None = None,
-                    max_bars: int = MAX_BARS_PER_OBJECT) -> None:
-    envelope_text(bars, news, max_bars).write.mode("overwrite").text(path)
+
+    def sections(rows: DataFrame, pull: str, item: Column, name: str) -> DataFrame:
+        lists = rows.groupBy(F.col(pull).alias("pulled_at"), "ticker").agg(F.collect_list(item).alias("items"))
+        return lists.select(F.to_json(F.struct("pulled_at", F.create_map("ticker", "items").alias(name)),
+                                      {"timestampNTZFormat": JSON_OPTIONS["timestampNTZFormat"]}).alias("value"))
+
+    objects = sections(bars, "pulled_at", bar, "stock_data")
+    if news is None:
+        return objects
+    article = F.struct("source", "author", "title", "description", "content", "url",
+                       F.col("url_to_image").alias("urlToImage"), F.col("published_at").alias("publishedAt"))
+    return objects.union(sections(news, "fetched_at", article, "news_data"))
+
+
+def write_envelopes(bars: DataFrame, path: str, news: DataFrame | None = None) -> None:
+    envelope_text(bars, news).write.mode("overwrite").text(path)
 
 
 def read_envelopes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +80,8 @@ def read_envelopes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     raw = (spark.read.schema(ENVELOPE).options(**JSON_OPTIONS)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
            .json(path).withColumn("_file", F.input_file_name()))
-    raw = raw.cache()  # the corrupt-record column may only be filtered on a cached scan
+    # The corrupt-record column may only be filtered in a written table.
+    raw = materialize(spark, raw, "envelopes")
     good = raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record", "_file")
     bad = raw.where(F.col("_corrupt_record").isNotNull()).select(
         F.col("_file").alias("file"), F.col("_corrupt_record").alias("record"),

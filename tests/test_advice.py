@@ -170,3 +170,32 @@ def test_daily_run_needs_no_prepared_signals(spark, tmp_path):
     assert [last[t]["technical_signal"] for t in "TUV"] == [1.0, -1.0, 0.0]
     assert {r["technical_signal"] for r in rows if r["date"] < DAYS[19].date()} == {0.0}
     assert sum(r["n_articles"] for r in rows) == 1
+
+
+def test_bar_versions_tell_what_was_known_when(spark):
+    from marketweave.plans.market import bar_versions
+    pulls = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+
+    def row(pull, close, volume=5.0):
+        return ("T", "2023-12-29", 1.0, 1.0, 1.0, close, 1.0, volume, pull)
+
+    rows = [row(pulls[0], 2.0), row(pulls[0], 2.0), row(pulls[0], 3.0), row(pulls[1], 2.001), row(pulls[2], math.nan),
+            row(pulls[3], None), row(pulls[4], 2.0), ("T", "bad", *row(pulls[0], 2.0)[2:]), (None, *row(pulls[0], 2.0)[1:])]
+    got = bar_versions(spark.createDataFrame(rows, PRICE_BARS).repartition(4)).orderBy("version").collect()
+    assert [(r["version"], r["close"], r["valid_from"], r["valid_to"]) for r in got] == [
+        (1, 2.0, pulls[0], pulls[2]), (2, None, pulls[2], pulls[4]), (3, 2.0, pulls[4], None)]
+
+
+def test_briefing_sums_a_ticker_up(spark, sf_small):
+    from marketweave.plans import market as prices
+    rows = {r["ticker"]: r for r in advice.ticker_briefing(spark, sf_small).collect()}
+    table = prices.market_daily_load(spark, sf_small).toPandas().sort_values("date")
+    assert set(rows) == set(table.dropna(subset=["close"])["ticker"])
+    for ticker, own in table.groupby("ticker"):
+        known = own[own["close"].notna()].iloc[-1]
+        upto = own[own["date"] <= known["date"]]
+        r = rows[ticker]
+        assert (r["date"], r["close"]) == (known["date"], known["close"])
+        volume = upto["volume"].tail(20).mean()
+        assert r["avg_volume"] == pytest.approx(volume) or (r["avg_volume"] is None and math.isnan(volume))
+        assert isinstance(r["headlines"], list) and len(r["headlines"]) <= 6 and r["company_name"]

@@ -96,9 +96,9 @@ def test_large_pull_spreads_over_objects_and_reads_back(spark, scratch):
                                        "low double, close double, adj_close double, "
                                        "volume double, pulled_at timestamp_ntz").repartition(3)
     path = os.path.join(scratch, f"env-{uuid.uuid4().hex[:6]}")
-    write_envelopes(bars, path, max_bars=3)
+    write_envelopes(bars, path)
     objects = spark.read.text(path).collect()
-    # ceil(7 / 3) parts for the large pull and one for the small pull.
+    # One object for each ticker of a pull.
     assert len(objects) == 4
     good, bad = read_envelopes(spark, path)
     assert bad.count() == 0
