@@ -11,6 +11,8 @@ pairs' scores back to their documents.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -28,6 +30,8 @@ from marketweave.operators.shipping import ship_by_value
 from marketweave.session import materialize
 
 ID_BITS, DOC_BITS = 20, 22
+# A space behind anything else begins a new token on both sides, and so does a sign behind a Latin letter.
+SAFE_CUT = re.compile(r"(?<=\S)(?= )|(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[!-/:-@\[-`{-~])")
 WINDOW_CHARS = 3_000_000
 SHARD_PAIRS, GROUP_WINDOWS = 1_000_000, 16
 DOC_COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -35,56 +39,94 @@ PLANE_COLUMNS = "plane int, pairs binary, words binary, bits binary"
 
 
 class TokenLinker:
-    """Encodes texts with both tokenizers and lays their tokens side by side."""
+    """Encodes texts with both tokenizers and lays their tokens side by side.
 
-    def __init__(self, byte_level: str, pieces: str):
+    No token spans two words, so the links of each word are worked out once and kept.
+    """
+
+    def __init__(self, byte_level: str, pieces: str, cache_size: int = 600_000):
         self.a, self.b = ByteBpe(byte_level, special_as_text=True), SentencePieceProcessor(model_file=pieces)
         self.bytes_a = self.a.token_bytes()
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.length_a, self.length_b = (np.array(list(map(len, t))) for t in (self.bytes_a, self.bytes_b))
+        if any(SAFE_CUT.search(self.b.id_to_piece(i).replace("▁", " ")) for i in range(len(self.bytes_b))
+               if not (self.b.is_control(i) or self.b.is_unknown(i) or self.b.is_byte(i))):
+            raise ValueError("a piece spans two words, so texts cannot be linked word by word")
+        self.lone_space = [self.b.piece_to_id("▁")]
+        self.known, self.cache_size = {}, cache_size
         # Every id as text with what may follow it: another id of its side, the other side, the next group.
         self.names = [b"%d%c" % (i, mark) for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in b",|;"]
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both sides; none if either does not give the text back."""
-        if text:
-            whole = " " + text
-            a, b, data = np.frombuffer(self.a.encode(whole), "<u4"), self.b.encode(text), whole.encode()
-            if (b"".join(map(self.bytes_a.__getitem__, a.tolist())) == data
+    def _encode(self, segments: list[str]) -> Iterator[tuple[str, list[int], list[int]]]:
+        """Segments with the ids of both sides, which are empty if either does not give the segment back."""
+        side_a = self.a.tokenizer.encode_batch_fast(segments, add_special_tokens=False)
+        # The library puts a space before each text, so a segment without one stands behind a letter here.
+        side_b = self.b.encode([s[1:] if s[0] == " " else "a" + s for s in segments], num_threads=1)
+        for segment, a, b in zip(segments, side_a, side_b):
+            a, data = a.ids, segment.encode()
+            b = (b or self.lone_space) if segment[0] == " " else b[1:]
+            if (b"".join(map(self.bytes_a.__getitem__, a)) == data
                     and b"".join(map(self.bytes_b.__getitem__, b)) == data):
-                return a.astype(np.int64), np.array(b, dtype=np.int64)
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-
-    def link(self, texts: list[str]) -> tuple[dict, list[tuple]]:
-        """Counts and digest of each text, and the planes of postings of all."""
-        encoded = [self.encode(t) for t in texts]
-        n_a, n_b = (np.array([len(e[side]) for e in encoded]) for side in (0, 1))
-        a, b = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
+                yield segment, a, b
+            else:
+                yield segment, [], []
+
+    def _learn(self, segments: set[str]) -> None:
+        """Link the tokens of segments: per segment its links, the text of its groups, and its first side's tokens."""
+        encoded = {}
+        for segment, a, b in self._encode(list(segments)):
+            if a:
+                encoded[segment] = a, b
+            else:
+                self.known[segment] = None
+        if not encoded:
+            return
+        n_a, n_b = (np.array([len(e[side]) for e in encoded.values()]) for side in (0, 1))
+        a, b = (np.array([i for e in encoded.values() for i in e[side]]) for side in (0, 1))
         # Both sides cover the same bytes, so each place where a token ends closes one link.
         ends = np.zeros(int(self.length_a[a].sum()) + 1, dtype=np.uint8)
         ends[np.cumsum(self.length_a[a])] |= 1
         ends[np.cumsum(self.length_b[b])] |= 2
-        ends[0] = 0
         ends = ends[ends > 0]
         ends_a, ends_b, both = ends & 1 > 0, ends & 2 > 0, ends == 3
         at_a, at_b = np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b
-        doc = np.repeat(np.arange(len(texts)), n_a)[at_a]
-        rows = {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(doc[both], minlength=len(texts)),
-                "n_links": np.bincount(doc, minlength=len(texts)),
-                "groups_sha256": self._digests(a, b, ends_a, ends_b, both, n_a + n_b)}
-        return rows, postings(np.sort(a[at_a] << ID_BITS + DOC_BITS | b[at_b] << DOC_BITS | doc))
-
-    def _digests(self, a, b, ends_a, ends_b, both, lengths) -> list[str]:
-        """Digest of each text's groups: ids of the first side, then of the second."""
+        links = (a[at_a] << ID_BITS | b[at_b]).tobytes()
+        # In the text, a group's ids of the first side stand before those of the second.
         group = np.cumsum(both) - both
         group_a, group_b = group[ends_a], group[ends_b]
         order = np.empty(len(a) + len(b), dtype=np.int64)
         order[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 3 * a + both[ends_a]
         order[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = 3 * b + 2 * both[ends_b]
-        stops = np.cumsum(lengths)
-        return [sha256(b"".join(map(self.names.__getitem__, order[i:j].tolist()))[:-1]).hexdigest() if j > i else ""
-                for i, j in zip((stops - lengths).tolist(), stops.tolist())]
+        names = list(map(self.names.__getitem__, order.tolist()))
+        # The last link of a segment is that of its last token.
+        link_stops = (8 * (np.flatnonzero(ends_a)[np.cumsum(n_a) - 1] + 1)).tolist()
+        stops = np.cumsum(n_a + n_b).tolist()
+        for segment, i, j, k, m, n in zip(encoded, [0, *link_stops], link_stops, [0, *stops], stops, n_a.tolist()):
+            self.known[segment] = links[i:j], b"".join(names[k:m]), n
+
+    def link(self, texts: list[str]) -> tuple[dict, list[tuple]]:
+        """Counts and digest of each text, and the planes of postings of all."""
+        cut = [SAFE_CUT.split(" " + t) if t else [] for t in texts]
+        missing = set().union(*cut).difference(self.known)
+        if len(self.known) + len(missing) > self.cache_size:
+            self.known = {}
+            missing = set().union(*cut)
+        self._learn(missing)
+        links, counts, digests = [], [], []
+        for segments in cut:
+            found = list(map(self.known.__getitem__, segments))
+            if None in found:
+                found = []
+            links.append(b"".join([f[0] for f in found]))
+            groups = b"".join([f[1] for f in found])
+            counts.append((sum([f[2] for f in found]), groups.count(b";"), len(links[-1]) // 8))
+            digests.append(sha256(groups[:-1]).hexdigest() if groups else "")
+        n_a, n_groups, n_links = np.array(counts).T
+        rows = {"n_a": n_a, "n_b": n_links + n_groups - n_a, "n_groups": n_groups, "n_links": n_links,
+                "groups_sha256": digests}
+        pairs = np.frombuffer(b"".join(links), np.int64)
+        return rows, postings(np.sort(pairs << DOC_BITS | np.repeat(np.arange(len(texts)), n_links)))
 
 
 def postings(links: np.ndarray) -> list[tuple]:
