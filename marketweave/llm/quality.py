@@ -28,8 +28,10 @@ from marketweave.session import materialize, task_count
 
 ORDER, UNIT_BITS = 4, 16
 START = "\0" * (ORDER - 1)
-WINDOW_CHARS = 2_000_000
+WINDOW_CHARS = 1_000_000
 SHARD_GROUPS = 1_000_000
+# As many windows' groups as a task that rates them may hold.
+TASK_WINDOWS = 32
 
 
 def two_byte_units(text: str) -> str:
@@ -142,10 +144,12 @@ def surprise(docs: DataFrame, chances: DataFrame) -> DataFrame:
 
     Each window of documents is summed to the number of times each document holds
     each group, and dealt by group to the shards of the chances.  A shard has as
-    many copies as it takes to occupy all tasks.
+    many copies as it takes to occupy all tasks, and more for a larger corpus, so
+    that a task holds a bounded part of it.
     """
     shards = chances.count() // SHARD_GROUPS * 2 + 1  # odd, so that every unit of a group counts
-    copies = max(1, task_count(docs.sparkSession) // shards)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    copies = max(1, task_count(docs.sparkSession) // shards, chars // (WINDOW_CHARS * TASK_WINDOWS * shards))
     model = (chances.withColumn("shard", F.pmod("gram", F.lit(shards)).cast("int")).groupBy("shard")
              .applyInPandas(_pack_chances, "shard int, grams binary, bits binary")
              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
