@@ -8,22 +8,34 @@ documents are written to the shared folder and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketweave.llm.content_sort import drop_copies
 from marketweave.llm.language import fit_language_model, identify_languages
 from marketweave.llm.packing import pack_documents
 from marketweave.llm.quality import score_quality
 from marketweave.llm.simhash import drop_near_duplicates
-from marketweave.llm.tables import ROW_KEY, read_corpus_table, with_row_key
+from marketweave.llm.tables import read_corpus_table
 from marketweave.session import materialize
 
+CONTENT_KEY = "__content"
+
+
+def with_content_key(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their id, language and text, as ids may be null or repeat.
+
+    Rows that share it are the same document, so they are judged alike.
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "lang", "text")]
+    return docs.withColumn(CONTENT_KEY, F.unhex(F.md5(F.concat_ws("\0", *parts))))
+
 
 def good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents whose perplexity is far above that of text labelled good."""
-    keyed, labels = with_row_key(docs), read_corpus_table(spark, base, "labels")
-    trusted = keyed.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select(ROW_KEY)
-    rejected = score_quality(keyed, trusted, ROW_KEY).where("NOT kept").select(ROW_KEY)
-    return keyed.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
+    keyed, labels = with_content_key(docs), read_corpus_table(spark, base, "labels")
+    trusted = keyed.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select(CONTENT_KEY)
+    rejected = score_quality(keyed, trusted, CONTENT_KEY).where("NOT kept").select(CONTENT_KEY)
+    return keyed.join(rejected, CONTENT_KEY, "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -34,9 +46,9 @@ def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     model = fit_language_model(docs)
     if model is None:
         return docs
-    keyed = with_row_key(docs)
-    rejected = identify_languages(keyed, model, ROW_KEY).where("NOT accepted").select(ROW_KEY)
-    return keyed.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
+    keyed = with_content_key(docs)
+    rejected = identify_languages(keyed, model, CONTENT_KEY).where("NOT accepted").select(CONTENT_KEY)
+    return keyed.join(rejected, CONTENT_KEY, "left_anti").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
