@@ -157,7 +157,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Group documents whose fingerprints link, directly or through others.
 
     Returns one row per document: its id, ``fingerprint`` (16 hexadecimal
-    digits) and ``component_id``, the smallest id reachable.  Texts of fewer
+    digits), ``component_id``, the smallest id reachable, and ``group_size``,
+    the number of documents that share it.  Texts of fewer
     words than a shingle are hashed whole; null, empty and blank texts have
     fingerprint zero and link like any other.  Other columns are left out.
     """
@@ -171,17 +172,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    marked = materialize(spark, rows.mapInPandas(prints, f"id {kind}, print long"), "fingerprints")
-    first = marked.groupBy("print").agg(F.min("id").alias("first"))
+    marked = materialize(spark, rows.mapInPandas(prints, f"id {kind}, print long")
+                         .withColumn("part", F.spark_partition_id()), "fingerprints")
+    parts = marked.groupBy("print", "part").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    first = parts.groupBy("print").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
     links = materialize(spark, fingerprint_links(first.select("print"), most_bits), "fingerprint-links")
     groups = connected_components(links, "a", "b").withColumnsRenamed({"node": "print", "component": "group"})
     # Components are labelled by fingerprint; their smallest document id follows.
     grouped = first.join(groups, "print")
-    lowest = grouped.groupBy("group").agg(F.min("first").alias("lowest"))
-    labels = materialize(spark, grouped.join(lowest, "group").select("print", "lowest"), "fingerprint-groups")
-    own = first.join(labels, "print", "left").select("print", F.coalesce("lowest", "first").alias("component_id"))
-    return marked.join(own, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    lowest = grouped.groupBy("group").agg(F.min("first").alias("lowest"), F.sum("n").alias("size"))
+    labels = materialize(spark, grouped.join(lowest, "group").select("print", "lowest", "size"), "fingerprint-groups")
+    own = first.join(labels, "print", "left").select("print", F.coalesce("lowest", "first").alias("component_id"),
+                                                     F.coalesce("size", "n").alias("group_size"))
+    # Labels go to each part that holds the fingerprint, so a large group of copies is joined in as many tasks.
+    spread = parts.select("print", "part").join(own, "print")
+    return marked.join(spread, ["print", "part"]).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        "component_id", "group_size")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -192,9 +199,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     and ids may repeat.
     """
     keyed = with_row_key(docs)
-    groups = near_duplicate_groups(keyed, ROW_KEY, text_col, shingle_words, most_bits).select(ROW_KEY, "component_id")
+    groups = near_duplicate_groups(keyed, ROW_KEY, text_col, shingle_words, most_bits)
     # Most documents are alone in their group; only the others need their ids.
-    shared = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
-    copies = groups.join(shared, "component_id").join(keyed.select(ROW_KEY, keyed[id_col].alias("id")), ROW_KEY)
+    copies = (groups.where("group_size > 1").select(ROW_KEY, "component_id")
+              .join(keyed.select(ROW_KEY, keyed[id_col].alias("id")), ROW_KEY))
     dropped = copies.select(ROW_KEY).join(first_rows(copies, "component_id"), ROW_KEY, "left_anti")
     return keyed.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
