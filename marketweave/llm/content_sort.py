@@ -62,13 +62,13 @@ def content_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = materialize(docs.sparkSession, ordered.mapInPandas(
         _mark_runs, f"id {kind}, run long, text_sha256 string"), "content-runs")
     # A group that crosses partition edges has a run in each; the digest of the
-    # whole text joins them.  Runs are counted first, so a large group is one row
-    # per partition before it is shuffled.
+    # whole text joins the runs.  Rows then find their group by run, so a large
+    # group is never gathered in one task.
     pick = F.max if keep == "max" else F.min
-    groups = (runs.groupBy("run", "text_sha256").agg(pick("id").alias("keep_id"), F.count("*").alias("n"))
-              .groupBy("text_sha256").agg(pick("keep_id").alias("keep_id"), F.sum("n").alias("group_size")))
-    copies = groups.where("group_size > 1")
-    joined = runs.join(copies, "text_sha256", "left")
+    counted = runs.groupBy("run", "text_sha256").agg(pick("id").alias("keep_id"), F.count("*").alias("n"))
+    copies = (counted.groupBy("text_sha256").agg(pick("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
+              .where("group_size > 1"))
+    joined = runs.join(counted.select("run", "text_sha256").join(copies, "text_sha256").drop("text_sha256"), "run", "left")
     keep_id = F.coalesce("keep_id", "id")
     return joined.select(F.col("id").alias(id_col), keep_id.alias("keep_id"),
                          F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -123,6 +123,14 @@ def test_near_duplicates_share_the_smallest_id(odd_docs):
     assert 12 not in [r["doc_id"] for r in drop_near_duplicates(odd_docs).collect()]
 
 
+def test_groups_over_many_partitions_are_counted_whole(spark):
+    # Texts made up for the test: one with a copy in every partition, one alone.
+    docs = spark.range(0, 60, numPartitions=6).selectExpr("id AS doc_id", "IF(id = 31, 'quite another text here', 'the same few words') AS text")
+    near = near_duplicate_groups(docs).groupBy("component_id", "group_size").count().collect()
+    exact = content_groups(docs).groupBy("keep_id", "group_size").count().collect()
+    assert {tuple(r) for r in near} == {tuple(r) for r in exact} == {(0, 59, 59), (31, 1, 1)}
+
+
 def test_components_follow_long_chains_and_ignore_empty_links(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 100), (7, 7), (None, 3)]
     got = {r["node"]: r["component"] for r in connected_components(
