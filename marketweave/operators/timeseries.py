@@ -60,49 +60,20 @@ def pct_change_rows(col: str, n: int, keys: Sequence[str], order: str = "date")
     return (F.try_divide(F.col(col), prev) - F.lit(1.0)) * F.lit(100.0)
 
 
-def trailing_frame(col: str, n: int, keys: Sequence[str], order: str = "date") -> Column:
-    """The non-null values of the current and previous n-1 rows, oldest first.
-
-    One bounded-frame window expression per call.  The frame holds fewer
-    than n values when the series has fewer rows so far or a null inside it.
-    """
+def _over_full_frame(stat: Column, col: str, n: int, keys: Sequence[str], order: str) -> Column:
+    """``stat`` over the current and previous n-1 rows; null unless ``col`` is non-null in all n."""
     w = series_window(keys, order).rowsBetween(-(n - 1), Window.currentRow)
-    return F.collect_list(F.col(col)).over(w)
-
-
-def _sum_oldest_first(values: Column, term=lambda x: x) -> Column:
-    """Sum of ``term`` over an array, added from the first element on."""
-    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + term(x))
+    return F.when(F.count(F.col(col)).over(w) == n, stat.over(w))
 
 
 def rolling_mean(col: str, n: int, keys: Sequence[str], order: str = "date") -> Column:
-    """Mean of the current and previous n-1 rows; null unless all n are non-null.
-
-    Summed from the oldest row on, so the result does not depend on an
-    engine's summation order.  The frame is referenced once, so the plan
-    holds one window column per mean.
-    """
-    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("c"))
-    return F.aggregate(
-        trailing_frame(col, n, keys, order), zero,
-        lambda acc, x: F.struct((acc["s"] + x).alias("s"), (acc["c"] + 1).alias("c")),
-        lambda acc: F.when(acc["c"] == n, acc["s"] / F.lit(float(n))))
+    """Mean of the current and previous n-1 rows; null unless all n are non-null."""
+    return _over_full_frame(F.avg(col), col, n, keys, order)
 
 
-def with_rolling_std(df: DataFrame, col: str, n: int, keys: Sequence[str], name: str,
-                     order: str = "date") -> DataFrame:
-    """Adds ``name``: the sample deviation over n rows with the rolling_mean rule.
-
-    Two-pass: the frame is collected once, its mean taken, then the squared
-    distances to the mean are summed oldest first.
-    """
-    frame, mean = f"_{name}_frame", f"_{name}_mean"
-    full = F.size(F.col(frame)) == n
-    out = df.withColumn(frame, trailing_frame(col, n, keys, order))
-    out = out.withColumn(mean, F.when(full, _sum_oldest_first(F.col(frame)) / F.lit(float(n))))
-    squares = _sum_oldest_first(F.col(frame), lambda x: (x - F.col(mean)) * (x - F.col(mean)))
-    return (out.withColumn(name, F.when(full, F.sqrt(squares / F.lit(float(n - 1)))))
-               .drop(frame, mean))
+def rolling_std(col: str, n: int, keys: Sequence[str], order: str = "date") -> Column:
+    """Sample deviation over n rows, with the rule of ``rolling_mean``."""
+    return _over_full_frame(F.stddev_samp(col), col, n, keys, order)
 
 
 def zscore(col: str, keys: Sequence[str]) -> Column:

@@ -68,10 +68,11 @@ def macro_features_from(typed: DataFrame, dates: DataFrame, as_known: bool = Fal
     f = grid.join(rate, ["code", "date"], "left").join(steps, ["code", "date"], "left").select(
         "code", "date", ts.forward_fill("ffr_rate", k).alias("ffr_rate"), ts.forward_fill("gdp_level", k).alias("gdp_level"))
     zscore = running_zscore if as_known else ts.zscore
-    f = ts.with_rolling_std(f, "ffr_rate", 20, k, "ffr_volatility").select(
+    f = f.select(
         "code", "date", "ffr_rate",
         *[ts.lag_diff("ffr_rate", n, k).alias(f"ffr_{n}d_change") for n in (1, 5, 20)],
-        ts.pct_change_rows("ffr_rate", 5, k).alias("ffr_momentum"), "ffr_volatility", "gdp_level",
+        ts.pct_change_rows("ffr_rate", 5, k).alias("ffr_momentum"),
+        ts.rolling_std("ffr_rate", 20, k).alias("ffr_volatility"), "gdp_level",
         ts.pct_change_rows("gdp_level", 1, k).alias("gdp_growth"),
         ts.pct_change_rows("gdp_level", 20, k).alias("gdp_momentum"),
         F.try_divide("gdp_level", "ffr_rate").alias("gdp_ffr_ratio"),

@@ -110,13 +110,12 @@ def test_fill_forward_then_backward(spark):
 
 
 def test_rolling_mean_and_std_need_full_frames(spark):
-    got = ts.with_rolling_std(series(spark, [1.0, 2.0, 3.0, 4.0]).withColumn(
-        "m", ts.rolling_mean("v", 3, ["k"])), "v", 3, ["k"], "s").orderBy("date").collect()
+    stats = {"m": ts.rolling_mean("v", 3, ["k"]), "s": ts.rolling_std("v", 3, ["k"])}
+    got = series(spark, [1.0, 2.0, 3.0, 4.0]).withColumns(stats).orderBy("date").collect()
     assert [r["m"] for r in got] == [None, None, 2.0, 3.0]
     assert [r["s"] for r in got] == [None, None, 1.0, 1.0]
     # A null inside the frame makes that frame's mean and deviation null.
-    gap = ts.with_rolling_std(series(spark, [1.0, None, 3.0, 4.0, 5.0]).withColumn(
-        "m", ts.rolling_mean("v", 3, ["k"])), "v", 3, ["k"], "s").orderBy("date").collect()
+    gap = series(spark, [1.0, None, 3.0, 4.0, 5.0]).withColumns(stats).orderBy("date").collect()
     assert [r["m"] for r in gap] == [None, None, None, None, 4.0]
     assert [r["s"] for r in gap] == [None, None, None, None, 1.0]
 
