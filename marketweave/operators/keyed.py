@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketweave.session import materialize
+from marketweave.session import materialize, task_count
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -91,10 +92,15 @@ def insert_missing(spark: SparkSession, batch: DataFrame, target: str, keys: Seq
     batch.write.mode("append").parquet(target)
 
 
+def _fs(spark: SparkSession, path: str):
+    """The file system client of ``path`` and the path as it expects it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
 def _pointers(spark: SparkSession, root: str) -> dict[int, str]:
     """Version folders under ``root`` by the number of the empty file that names each."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, folder = _fs(spark, root)
     names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
     found = (n.removeprefix("current-").split("-", 1) for n in names if n.startswith("current-"))
     return {int(number): version for number, version in found}
@@ -104,7 +110,7 @@ def has_version(spark: SparkSession, root: str) -> bool:
     return bool(_pointers(spark, root))
 
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
+def publish_version(spark: SparkSession, df: DataFrame, root: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new version under ``root`` and switch readers to it.
 
     The switch is one new file of the next number; older ones stay, so a stop at
@@ -112,9 +118,9 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """
     number = max(_pointers(spark, root), default=0) + 1
     version = f"v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{root}/{version}")
-    pointer = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/current-{number}-{version}")
-    pointer.getFileSystem(spark._jsc.hadoopConfiguration()).create(pointer, False).close()
+    df.write.mode("errorifexists").parquet(f"{root}/{version}", partitionBy=partition_by)
+    fs, pointer = _fs(spark, f"{root}/current-{number}-{version}")
+    fs.create(pointer, False).close()
     return f"{root}/{version}"
 
 
@@ -126,6 +132,48 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{pointers[max(pointers)]}")
 
 
+def bucket_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where each hash bucket of the table at ``root`` was last written, by bucket name."""
+    found = {}
+    for _, version in sorted(_pointers(spark, root).items()):
+        fs, folder = _fs(spark, f"{root}/{version}")
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        found |= {n.removeprefix("bucket="): f"{root}/{version}/{n}" for n in names if n.startswith("bucket=")}
+    return found
+
+
+def upsert_buckets(spark: SparkSession, batch: DataFrame, root: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Replace or insert the batch's rows by ``key``; only the hash buckets it touches are read and rewritten.
+
+    The batch must be unique on ``key``; it is read more than once.  Each version holds just the rewritten
+    buckets, and readers take every bucket from its latest version, so a stop
+    before the switch changes nothing.  The number of buckets is set by the first
+    write (the session's shuffle partitions if not given) and kept in their names.
+    """
+    folders = bucket_folders(spark, root)
+    count = int(next(iter(folders)).split("-of-")[1]) if folders else buckets or task_count(spark)
+    name = F.concat(F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+    merged = batch = batch.withColumn("bucket", name)
+    # One name per touched bucket reaches the driver.
+    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+    if stored := [folders[b] for b in touched if b in folders]:
+        kept = spark.read.schema(batch.drop("bucket").schema).parquet(*stored)
+        merged = kept.join(batch.select(key), key, "left_anti").withColumn("bucket", name).unionByName(batch)
+    if touched:
+        publish_version(spark, merged.hint("rebalance", "bucket"), root, partition_by="bucket")
+    return read_buckets(spark, root, batch.drop("bucket").schema)
+
+
+def read_buckets(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table at ``root`` that ``upsert_buckets`` keeps; ``schema`` is needed while it is empty."""
+    folders = list(bucket_folders(spark, root).values())
+    if not folders:
+        if schema is None:
+            raise FileNotFoundError(f"no published version under {root}")
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
+
+
 def union_batches(batches: list[DataFrame]) -> DataFrame:
     """Concatenate batches by column name, keeping duplicates; missing columns are null."""
     out = batches[0]

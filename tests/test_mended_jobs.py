@@ -3,7 +3,7 @@
 import os
 
 from marketweave.operators import chunking as C
-from marketweave.operators.keyed import insert_missing, publish_version, read_current
+from marketweave.operators.keyed import bucket_folders, insert_missing, publish_version, read_current, upsert_buckets
 from marketweave.operators.vectors import upsert_vectors
 from marketweave.plans import market
 
@@ -25,6 +25,25 @@ def test_vectors_without_values_are_rejected(spark, scratch):
     assert [r["id"] for r in spark.read.parquet(f"{root}/_rejects").collect()] == ["b"]
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    root = os.path.join(scratch, "buckets")
+    rows = spark.range(100).selectExpr("id", "'old' AS v")
+    upsert_buckets(spark, rows, root, "id", buckets=7)
+    before = bucket_folders(spark, root)
+    got = upsert_buckets(spark, spark.createDataFrame([(5, "new"), (500, "new")], rows.schema), root, "id")
+    assert {r["id"]: r["v"] for r in got.collect()} == {i: "old" for i in range(100)} | {5: "new", 500: "new"}
+    after = bucket_folders(spark, root)
+    assert len(after) == 7 and 1 <= sum(after[b] != before[b] for b in after) <= 2
+
+
+def test_rejected_vectors_are_listed_once_and_leave_an_empty_table(spark, scratch):
+    root = os.path.join(scratch, "only-rejects")
+    batch = spark.createDataFrame([("b", [1.0], "m")], "id string, values array<double>, metadata string")
+    for _ in range(2):
+        assert upsert_vectors(spark, batch, root, dim=2).count() == 0
+    assert spark.read.parquet(f"{root}/_rejects").count() == 1
+
+
 def test_rerun_leaves_rejects_unchanged(spark, sf_tiny, scratch):
     target = os.path.join(scratch, "rejects")
     assert market.price_bar_rejects(spark, sf_tiny, target).count() == \
