@@ -71,12 +71,13 @@ def news_key_violations_from(clean: DataFrame) -> DataFrame:
                  .where(F.col("n_rows") > 1))
 
 
+# Of repeated articles the first by these columns is stored, nulls last.
+FETCH_ORDER = ["fetched_at", "title", "content", "description", "published_at", "url_to_image"]
+
+
 def first_fetched(clean: DataFrame) -> DataFrame:
     """One row per article key: earliest fetch, then title, then content."""
-    order = [F.col("fetched_at").asc(), F.col("title").asc_nulls_last(),
-             F.col("content").asc_nulls_last(), F.col("description").asc_nulls_last(),
-             F.col("published_at").asc_nulls_last(), F.col("url_to_image").asc_nulls_last()]
-    return first_per_key(clean, NEWS_KEY, order)
+    return first_per_key(clean, NEWS_KEY, [F.col(c).asc_nulls_last() for c in FETCH_ORDER])
 
 
 def append_news(spark: SparkSession, raw: DataFrame, target: str,

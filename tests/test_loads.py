@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketweave.operators.keyed import insert_missing, key_violations
 from marketweave.plans import market, news
-from marketweave.schemas import BAR_COLUMNS, PRICE_BARS
+from marketweave.schemas import BAR_COLUMNS, NEWS_ARTICLES, PRICE_BARS
 from marketweave.sources.files import export_csv, read_csv
 from marketweave.schemas import CLEAN_NEWS
 from marketweave.streaming import loads
@@ -97,6 +97,25 @@ def test_news_stream_equals_batch_dedup(spark, sf_tiny, scratch):
     assert out.count() == batch.count()
 
 
+def test_news_stream_remembers_articles_over_late_and_replayed_pulls(spark, scratch):
+    landing, target, ckpt = fresh(scratch, "l"), fresh(scratch, "t"), fresh(scratch, "c")
+
+    def pull(name, *articles):
+        # Articles made up for the test: address, author, title and day of the fetch.
+        rows = [{"ticker": "AA", "url": url, "source": "S", "author": author, "title": title,
+                 "fetched_at": dt.datetime(2024, 3, day)} for url, author, title, day in articles]
+        spark.createDataFrame(rows, NEWS_ARTICLES).write.parquet(f"{landing}/{name}")
+        loads.stream_news(spark, f"{landing}/*", target, ckpt)
+        return {(r["url"], r["author"], r["title"], r["created_at"].day) for r in spark.read.parquet(target).collect()}
+
+    first = pull("a", ("u1", None, "later", 9), ("u1", None, "b", 8), ("u1", None, "a", 8), (None, "X", "no address", 8))
+    assert first == {("u1", "Unknown", "a", 8), (None, "X", "no address", 8)}
+    # The same pull again, under another name, adds nothing.
+    assert pull("b", ("u1", None, "b", 8), (None, "X", "no address", 8)) == first
+    # A late pull brings a new article; the known one stays as stored.
+    assert pull("c", ("u1", None, "old", 1), ("u2", None, "new", 1)) == first | {("u2", "Unknown", "new", 1)}
+
+
 def test_feed_stream_tags_first_job(spark, sf_tiny, scratch):
     out = loads.feed_stream_load(spark, sf_tiny, fresh(scratch, "feed"))
     assert key_violations(out, ["term", "post_id"]).count() == 0
