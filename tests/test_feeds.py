@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from marketweave.operators import html
 from marketweave.plans import feeds
 from marketweave.schemas import FEED_ENTRIES, INDEXED_POSTS
 
@@ -112,3 +113,12 @@ def test_only_new_posts_are_parsed(spark, sf_tiny):
     plan = pending_posts(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInPandas") == 1
     assert plan.index("MapInPandas") < plan.index("LeftAnti")
+
+
+def test_pages_are_parsed_a_few_at_a_time(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, None if i % 7 == 0 else f"<p>text {i}<a href='u{i}'>x</a></p>") for i in range(60)],
+                                 "id int, page string").coalesce(1)
+    monkeypatch.setattr(html, "CHARS_AT_ONCE", 100)
+    got = html.parse_pages(rows, "page").orderBy("id").collect()
+    assert [r["text"] for r in got] == [None if i % 7 == 0 else f"text {i}x" for i in range(60)]
+    assert all(r["links"] is None if r["page"] is None else r["links"][0]["href"] == f"u{r['id']}" for r in got)
