@@ -30,7 +30,7 @@ UPPER = bytes(range(ord("A"), ord("Z") + 1))
 STOPS = b",;:!?\n\v\f\r"
 FOLD = bytes.maketrans(UPPER + STOPS, UPPER.lower() + b"." * len(STOPS))
 SHARD_WORDS = 2_000_000
-# Intervals of a shard for one part: its words, or pairs of phrases; numbers as 64-bit integers.
+# Intervals of a shard for one part: its words, or pairs of phrases; numbers are packed.
 BLOCK_COLUMNS = ("shard long, part long, words array<string>, first binary, last binary, start binary, n binary")
 BLOCKS = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("words", pa.list_(pa.string())),
                     *[(c, pa.binary()) for c in ("first", "last", "start", "n")]])
@@ -108,6 +108,17 @@ def index_shards(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     return materialize(docs.sparkSession, docs.select("lang", "text").mapInArrow(index, columns), "phrase-index")
 
 
+def _pack_column(name: str, values: np.ndarray) -> bytes:
+    """Numbers of a block's column; starts rise and first phrases repeat, so their steps take less room."""
+    return pack(np.diff(values, prepend=0) if name in ("start", "first") else values)
+
+
+def _unpack_column(name: str, blocks: pa.Table) -> list[np.ndarray]:
+    """The numbers of a column, block by block."""
+    values = map(unpack, blocks[name].to_pylist())
+    return [np.cumsum(v) for v in values] if name in ("start", "first") else list(values)
+
+
 def _deal(shard: int, part: np.ndarray, columns: dict) -> pa.RecordBatch:
     """Intervals of a shard in one row for each part that adds them up."""
     order = np.argsort(part, kind="stable")
@@ -116,7 +127,7 @@ def _deal(shard: int, part: np.ndarray, columns: dict) -> pa.RecordBatch:
     cut = {}
     for name, values in columns.items():
         values = values.take(pa.array(order)) if name == "words" else values[order]
-        cut[name] = [values[i:j] if name == "words" else values[i:j].tobytes() for i, j in bounds]
+        cut[name] = [values[i:j] if name == "words" else _pack_column(name, values[i:j]) for i, j in bounds]
     return filled_batch(BLOCKS, len(own), {"shard": np.full(len(own), shard), "part": own} | cut)
 
 
@@ -142,7 +153,7 @@ def grow_phrases(index: DataFrame, places: DataFrame, parts: int) -> DataFrame:
         if not shard.num_rows or not phrases.num_rows:
             return BLOCKS.empty_table()
         before = unpack(shard["bwt"][0].as_py(), np.int32)
-        start, n, phrase = (np.frombuffer(b"".join(phrases[c].to_pylist()), np.int64) for c in ("start", "n", "ids"))
+        start, n, phrase = (np.concatenate(_unpack_column(c, phrases)) for c in ("start", "n", "ids"))
         own = np.full(len(before), -1)
         own[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(phrase, n)
         # The rows that a word precedes are, in order, what follows the rows that begin with it.
@@ -168,12 +179,10 @@ def name_phrases(blocks: DataFrame, least: int) -> DataFrame:
     schema = to_arrow_schema(blocks.sparkSession.createDataFrame([], NAMED_COLUMNS).schema)
 
     def name(blocks: pa.Table) -> pa.Table:
-        def joined(column):
-            return np.frombuffer(b"".join(blocks[column].to_pylist()), np.int64)
-
-        n, start, part = joined("n"), joined("start"), blocks["part"][0].as_py()
+        counts, part = _unpack_column("n", blocks), blocks["part"][0].as_py()
+        n, start = np.concatenate(counts), np.concatenate(_unpack_column("start", blocks))
         if blocks["words"].null_count:
-            first, last = joined("first"), joined("last")
+            first, last = (np.concatenate(_unpack_column(c, blocks)) for c in ("first", "last"))
             order = np.lexsort((last, first))
             new = (np.diff(first[order], prepend=-1) != 0) | (np.diff(last[order], prepend=-1) != 0)
             at = np.empty(len(n), dtype=np.int64)
@@ -190,12 +199,12 @@ def name_phrases(blocks: DataFrame, least: int) -> DataFrame:
         phrases = {"phrase_id": ids[frequent], "total": total[frequent]} | {
             k: v.take(pa.array(frequent)) if k == "word" else v[frequent] for k, v in keys.items()}
         rows, end = {"shard": blocks["shard"].combine_chunks(), "start": [], "n": [], "ids": []}, 0
-        for size in blocks["n"].to_pylist():
-            begin, end = end, end + len(size) // 8
+        for own in counts:
+            begin, end = end, end + len(own)
             held = np.flatnonzero(ids[at[begin:end]] >= 0) + begin
             for column, values in (("start", start), ("n", n)):
-                rows[column].append(values[held].tobytes())
-            rows["ids"].append(ids[at[held]].tobytes())
+                rows[column].append(_pack_column(column, values[held]))
+            rows["ids"].append(_pack_column("ids", ids[at[held]]))
         return pa.Table.from_batches([filled_batch(schema, len(frequent), phrases),
                                       filled_batch(schema, blocks.num_rows, rows)])
 

@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from marketweave.llm.byte_bpe import ByteBpe, count_tokens, default_vocabulary, text_parts
-from marketweave.llm.phrases import index_shards, mine_phrases, suffix_order
+from marketweave.llm.phrases import deal_words, grow_phrases, index_shards, mine_phrases, name_phrases, suffix_order
 from marketweave.llm.quality import unpack
 from marketweave.llm.queries import frequent_phrases, linked_tokens, token_counts
 from marketweave.llm.token_links import link_tokens
@@ -164,6 +164,16 @@ def test_small_shards_hold_every_word_once(spark):
     assert index.count() == 2 and found == {"en one": 2, "en two": 4, "de one": 1}
 
 
+def test_pairs_take_few_bytes(spark):
+    numbers = random.Random(8)
+    texts = [("en", " ".join(f"w{int(numbers.paretovariate(0.8)) % 3000}" for _ in range(500))) for _ in range(200)]
+    index = index_shards(spark.createDataFrame(texts, "lang string, text string").coalesce(1))
+    places = name_phrases(deal_words(index, 1), 2).where("shard IS NOT NULL").select("shard", "start", "n", "ids")
+    pairs = grow_phrases(index, places, 1).collect()
+    held = sum(len(r[c]) for r in pairs for c in ("first", "last", "start", "n"))
+    assert held < 8 * sum(len(unpack(r["n"])) for r in pairs)
+
+
 def test_empty_tables_give_no_rows(no_docs):
     for operator in (count_tokens, link_tokens, mine_phrases):
         assert operator(no_docs).count() == 0
